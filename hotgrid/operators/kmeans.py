@@ -42,6 +42,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
+from hotgrid.session import ship_by_value
+
+ship_by_value(__name__)
 
 # Upper bound on the number of centres broadcast to executors in one pass.
 MAX_BROADCAST_CENTRES = 2_000_000

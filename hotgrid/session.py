@@ -68,3 +68,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the named module's functions by value when Spark sends them to tasks.
+
+    Modules that define code run on executors (pandas UDFs, mapInPandas
+    functions) call this, so the jobs work on clusters where this package is
+    not installed on the workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
