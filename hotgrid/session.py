@@ -46,15 +46,15 @@ def build_session(app_name: str = "hotgrid", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error when none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for intermediate and output tables of these jobs.
+
+    This is ``spark.checkpoint.dir`` when set (it must be shared by all
+    executors, e.g. an HDFS or object-store path); otherwise a folder in the
+    session's table warehouse, which a cluster keeps on shared storage too.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a folder shared by all executors "
-            "(for example an HDFS or object-store path)"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hotgrid-scratch"
     return root.rstrip("/")
 
 
