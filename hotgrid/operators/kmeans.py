@@ -3,9 +3,11 @@
 Every hotspot job needs centres that are an exact k-means local optimum:
 each point belongs to its nearest centre (ties to the lower cluster), each
 centre is the mean of its points, and no centre is empty. MLlib's KMeans
-stops after a fixed number of iterations or a movement tolerance and keeps
-empty centres, so its result is used only as a starting point. This module
-then iterates to the fixed point.
+does the bulk of the work (k-means|| initialisation and Lloyd iterations in
+the JVM), but it compares distances through a norm-based shortcut, stops at
+a movement tolerance or an iteration cap, and keeps empty centres. Its result
+is therefore checked, and where needed finished, by the passes below, which
+compute every distance exactly.
 
 One iteration is one Spark job over the points:
 
@@ -48,8 +50,12 @@ ship_by_value(__name__)
 
 # Upper bound on the number of centres broadcast to executors in one pass.
 MAX_BROADCAST_CENTRES = 2_000_000
-# Rows x centres evaluated per NumPy block; bounds task memory.
-BLOCK_CELLS = 1 << 22
+# Rows x centres evaluated per NumPy block (2 MiB of doubles): small enough to
+# stay in CPU cache, which more than doubles the speed of the distance kernel.
+BLOCK_CELLS = 1 << 18
+# Partial-sum rows (partitions x centres) up to which a pass collects the
+# partials directly instead of adding them up in a shuffle.
+DIRECT_COLLECT_ROWS = 1_000_000
 
 ModelKey = tuple[int, int]  # (group id, model id)
 
@@ -61,6 +67,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
 
     Distances are accumulated dimension by dimension as sum((p - c)^2), and
     argmin takes the first minimum, so exact ties go to the lower index.
+    Work is done in blocks of rows with in-place arithmetic to bound memory.
     """
     n = len(points)
     k = len(centres)
@@ -69,16 +76,22 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     if n == 0:
         return labels, best
     step = max(1, BLOCK_CELLS // max(k, 1))
+    cols = [np.ascontiguousarray(centres[:, j]) for j in range(centres.shape[1])]
+    d2 = np.empty((min(step, n), k), dtype=np.float64)
+    tmp = np.empty_like(d2)
     for lo in range(0, n, step):
         hi = min(n, lo + step)
-        block = points[lo:hi]
-        d2 = np.zeros((hi - lo, k), dtype=np.float64)
-        for j in range(points.shape[1]):
-            diff = block[:, j, None] - centres[None, :, j]
-            d2 += diff * diff
-        lab = d2.argmin(axis=1)
+        m = hi - lo
+        acc, t = d2[:m], tmp[:m]
+        for j, cj in enumerate(cols):
+            target = acc if j == 0 else t
+            np.subtract(points[lo:hi, j, None], cj[None, :], out=target)
+            np.multiply(target, target, out=target)
+            if j:
+                np.add(acc, t, out=acc)
+        lab = acc.argmin(axis=1)
         labels[lo:hi] = lab
-        best[lo:hi] = d2[np.arange(hi - lo), lab]
+        best[lo:hi] = acc[np.arange(m), lab]
     return labels, best
 
 
@@ -363,9 +376,14 @@ class Lloyd:
         try:
             d = self.dim
             partial = self.points.mapInPandas(_stats_fn(self.features, self.grouped, bc), _stats_schema(d))
-            aggs = [F.sum("n").alias("n")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
-            aggs += [F.sum("sse").alias("sse"), F.sum("changed").alias("changed")]
-            rows = partial.groupBy("gid", "mid", "cluster").agg(*aggs).collect()
+            n_centres = sum(len(c) for c in centres.values())
+            if self.points.rdd.getNumPartitions() * n_centres <= DIRECT_COLLECT_ROWS:
+                # Few partials: one stage, summed on the driver (bounded by the check above).
+                rows = partial.collect()
+            else:
+                aggs = [F.sum("n").alias("n")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
+                aggs += [F.sum("sse").alias("sse"), F.sum("changed").alias("changed")]
+                rows = partial.groupBy("gid", "mid", "cluster").agg(*aggs).collect()
         finally:
             bc.destroy()
         out: dict[ModelKey, PassStats] = {}
@@ -377,10 +395,10 @@ class Lloyd:
             if st is None:
                 continue
             c = r["cluster"]
-            st.counts[c] = r["n"]
-            st.offsets[c] = [r[f"s{j}"] for j in range(d)]
-            st.sse[c] = r["sse"]
-            st.changed[c] = r["changed"]
+            st.counts[c] += r["n"]
+            st.offsets[c] += [r[f"s{j}"] for j in range(d)]
+            st.sse[c] += r["sse"]
+            st.changed[c] += r["changed"]
         return out
 
     def farthest(self, centres: dict[ModelKey, np.ndarray], need: dict[ModelKey, int]) -> dict[ModelKey, np.ndarray]:
@@ -502,13 +520,59 @@ class Lloyd:
 
 # --------------------------------------------------------------------------- initialisation
 
-def mllib_init(spark: SparkSession, points: DataFrame, features: list[str], ks: Iterable[int],
-               seed: int = 1, init_steps: int = 2, max_iter: int = 20, tol: float = 1e-4,
-               threads: int = 4) -> dict[int, np.ndarray]:
-    """Starting centres for each k from MLlib's KMeans (k-means|| initialisation).
+# Points drawn (at most) for seeding: k-means++ then runs on the driver over
+# this bounded sample, whatever the size of the table.
+SEED_SAMPLE_POINTS = 20_000
+
+
+def kmeanspp(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """k-means++ seeding (Arthur and Vassilvitskii, 2007) over a small point array.
 
-    The fits for several k run concurrently as separate Spark jobs; the
-    assembled feature vectors are persisted for the duration.
+    Each next centre is drawn with probability proportional to the squared
+    distance to the nearest centre chosen so far. Returns at most k distinct
+    points (fewer when the array has fewer distinct points).
+    """
+    rng = np.random.default_rng(seed)
+    pts = np.unique(points, axis=0)
+    if len(pts) <= k:
+        return pts
+    chosen = [int(rng.integers(len(pts)))]
+    d2 = ((pts - pts[chosen[0]]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = d2.sum()
+        if total <= 0:
+            break
+        i = int(np.searchsorted(np.cumsum(d2), rng.random() * total, side="right"))
+        i = min(i, len(pts) - 1)
+        chosen.append(i)
+        d2 = np.minimum(d2, ((pts - pts[i]) ** 2).sum(axis=1))
+    return pts[chosen]
+
+
+def sample_seeds(points: DataFrame, features: list[str], ks: Iterable[int], seed: int,
+                 sample_points: int = SEED_SAMPLE_POINTS) -> dict[int, np.ndarray]:
+    """k-means++ seeds for every k from one bounded Bernoulli sample of the points.
+
+    The sample fraction is set from a count so that about `sample_points`
+    rows reach the driver; its size does not grow with the table.
+    """
+    ks = list(ks)
+    n = points.count()
+    want = max(sample_points, 4 * max(ks))
+    frac = min(1.0, want / max(n, 1))
+    sample = points.select(*features).sample(fraction=frac, seed=seed) if frac < 1.0 else points.select(*features)
+    rows = np.array(sample.limit(2 * want).collect(), dtype=np.float64).reshape(-1, len(features))
+    return {k: kmeanspp(rows, k, seed + k) for k in ks}
+
+
+def mllib_fit(spark: SparkSession, points: DataFrame, features: list[str], ks: Iterable[int],
+              seed: int = 1, init_steps: int = 2, max_iter: int = 1000, tol: float = 0.0,
+              threads: int | None = None) -> dict[int, np.ndarray]:
+    """Centres for each k from MLlib's KMeans (k-means|| initialisation, Lloyd iterations).
+
+    With tol=0 MLlib iterates until no centre moves at all (or max_iter).
+    Fits for several k run concurrently as separate Spark jobs from a small
+    thread pool, over one persisted copy of the assembled feature vectors.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -527,23 +591,42 @@ def mllib_init(spark: SparkSession, points: DataFrame, features: list[str], ks:
         ks = list(ks)
         if len(ks) == 1:
             return dict([one(ks[0])])
-        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        workers = threads or min(len(ks), max(1, parallelism))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
             return dict(pool.map(one, ks))
     finally:
         vec.unpersist()
 
 
 def fit_kmeans(spark: SparkSession, points: DataFrame, features: list[str], ks: Iterable[int],
-               seed: int = 1, init_steps: int = 2, init_iter: int = 20, max_iter: int = 1000,
-               tol: float = 1e-9) -> dict[int, ModelFit]:
-    """Fit one k-means local optimum per k on all points (no grouping)."""
+               seed: int = 1, init_steps: int = 2, method: str = "mllib", mllib_iter: int = 1000,
+               max_iter: int = 1000, tol: float = 1e-9) -> dict[int, ModelFit]:
+    """Fit one k-means local optimum per k on all points (no grouping).
+
+    method="mllib": MLlib runs each k to its own fixed point (fits for
+    several k run concurrently); one batched pass of the engine then checks
+    every model exactly and repairs what MLlib leaves (empty clusters,
+    tie-breaking), iterating further only where needed. Cheapest when a data
+    pass is cheap.
+
+    method="batched": every k is seeded by k-means++ on one bounded sample,
+    then all models iterate together, one pass over the points per step for
+    every k at once. Cheapest when passes over the data dominate, as for
+    long sweeps over k on very large tables.
+    """
     ks = [int(k) for k in ks]
     for k in ks:
         if k < 1:
             raise ValueError(f"k must be positive, got {k}")
-    init = mllib_init(spark, points, features, ks, seed=seed, init_steps=init_steps, max_iter=init_iter)
+    if method not in ("mllib", "batched"):
+        raise ValueError("method must be 'mllib' or 'batched'")
+    if method == "mllib":
+        start = mllib_fit(spark, points, features, ks, seed=seed, init_steps=init_steps,
+                          max_iter=mllib_iter, tol=0.0)
+    else:
+        start = sample_seeds(points, features, ks, seed)
     with Lloyd(spark, points, features) as engine:
-        fits = engine.fit({(0, k): init[k] for k in ks}, target_k={(0, k): k for k in ks},
+        fits = engine.fit({(0, k): start[k] for k in ks}, target_k={(0, k): k for k in ks},
                           max_iter=max_iter, tol=tol)
     return {k: fits[(0, k)] for k in ks}
 

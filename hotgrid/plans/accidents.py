@@ -164,3 +164,84 @@ def coordinate_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("rows"), n(missing).alias("missing"), n(zero).alias("zero"),
         n(off).alias("off_grid"))
     return out.withColumn("usable", F.col("rows") - F.col("missing") - F.col("zero") - F.col("off_grid"))
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables as views under their own names; the tests compare
+# each job with the rows these statements return.
+
+DAY_INT_SQL = (
+    "CASE vkpv WHEN 'Maanantai' THEN 1 WHEN 'Tiistai' THEN 2 WHEN 'Keskiviikko' THEN 3 "
+    "WHEN 'Torstai' THEN 4 WHEN 'Perjantai' THEN 5 WHEN 'Lauantai' THEN 6 "
+    "WHEN 'Sunnuntai' THEN 7 ELSE 999 END"
+)
+
+# Circular mean weekday of a mean point (wx, wy), and the legacy decoding.
+DOW_SQL = (
+    "CASE WHEN sqrt(wx * wx + wy * wy) >= 1e-9 THEN "
+    "((round(atan2(wx, wy) * 7 / (2 * pi()), 9) - 1) % 7 + 7) % 7 + 1 END"
+)
+DOW_LEGACY_SQL = (
+    "(CASE WHEN atan2(wy, wx) < 0 THEN pi() - atan2(wy, wx) ELSE atan2(wy, wx) END) * 7 / (2 * pi()) + 1"
+)
+
+WEEKDAY_INDEX_SQL = f"SELECT accident_id, recorded_at, vkpv, {DAY_INT_SQL} AS day_int FROM accidents"
+
+WEEKDAY_ENCODE_SQL = f"""
+SELECT accident_id, recorded_at, day_int,
+       CASE WHEN day_int BETWEEN 1 AND 7 THEN sin(2 * pi() * day_int / 7) END AS wx,
+       CASE WHEN day_int BETWEEN 1 AND 7 THEN cos(2 * pi() * day_int / 7) END AS wy
+FROM (SELECT accident_id, recorded_at, {DAY_INT_SQL} AS day_int FROM accidents)
+"""
+
+ACCIDENTS_BY_WEEKDAY_SQL = f"SELECT {DAY_INT_SQL} AS day_int, count(*) AS rows FROM accidents GROUP BY 1"
+
+WEEKDAY_QUALITY_REPORT_SQL = f"SELECT vkpv, count(*) AS rows FROM accidents WHERE {DAY_INT_SQL} = 999 GROUP BY vkpv"
+
+WEEKDAY_MEAN_BY_MUNICIPALITY_SQL = f"""
+SELECT municipality, rows, wx, wy, {DOW_SQL} AS dow, {DOW_LEGACY_SQL} AS dow_legacy
+FROM (
+  SELECT municipality, count(*) AS rows,
+         avg(sin(2 * pi() * d / 7)) AS wx, avg(cos(2 * pi() * d / 7)) AS wy
+  FROM (SELECT municipality, {DAY_INT_SQL} AS d FROM accidents)
+  WHERE d BETWEEN 1 AND 7
+  GROUP BY municipality
+)
+"""
+
+ACCIDENTS_CURRENT_SQL = """
+SELECT * FROM accidents
+QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY recorded_at DESC) = 1
+"""
+
+FIRST_REPORT_PER_ACCIDENT_SQL = """
+SELECT accident_id, recorded_at, vkpv, x, y FROM accidents
+QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY recorded_at) = 1
+"""
+
+ACCIDENT_DUPLICATE_ROWS_SQL = """
+SELECT accident_id, recorded_at, count(*) AS copies
+FROM accidents
+GROUP BY accident_id, occurred_at, vkpv, x, y, municipality, road_type, accident_type, severity,
+         killed, injured, description, recorded_at, source_file
+HAVING count(*) > 1
+"""
+
+ACCIDENT_SAMPLE_FIRST_N_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY recorded_at, accident_id) AS INTEGER) AS position,
+       accident_id, recorded_at, x, y, vkpv
+FROM accidents
+QUALIFY position <= 1000
+"""
+
+COORDINATE_QUALITY_REPORT_SQL = """
+SELECT source_file, rows, missing, zero, off_grid, rows - missing - zero - off_grid AS usable
+FROM (
+  SELECT source_file, count(*) AS rows,
+         count(*) FILTER (WHERE x IS NULL OR y IS NULL) AS missing,
+         count(*) FILTER (WHERE x = 0 AND y = 0) AS zero,
+         count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL AND NOT (x = 0 AND y = 0)
+                          AND NOT (x >= -76000 AND x < 884000 AND y >= 6570000 AND y < 7818000)) AS off_grid
+  FROM accidents GROUP BY source_file
+)
+"""

@@ -224,3 +224,84 @@ def model_schema() -> T.StructType:
         T.StructField("wx", T.DoubleType()),
         T.StructField("wy", T.DoubleType()),
     ])
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables as views under their own names; the tests compare
+# each job with the rows these statements return. Nearest centres are found by
+# brute force over all (point, centre) pairs, which only suits small tables.
+
+_DAY_INT = (
+    "CASE vkpv WHEN 'Maanantai' THEN 1 WHEN 'Tiistai' THEN 2 WHEN 'Keskiviikko' THEN 3 "
+    "WHEN 'Torstai' THEN 4 WHEN 'Perjantai' THEN 5 WHEN 'Lauantai' THEN 6 "
+    "WHEN 'Sunnuntai' THEN 7 ELSE 999 END"
+)
+_DOW = (
+    "CASE WHEN sqrt(wx * wx + wy * wy) >= 1e-9 THEN "
+    "((round(atan2(wx, wy) * 7 / (2 * pi()), 9) - 1) % 7 + 7) % 7 + 1 END"
+)
+_DOW_LEGACY = "(CASE WHEN atan2(wy, wx) < 0 THEN pi() - atan2(wy, wx) ELSE atan2(wy, wx) END) * 7 / (2 * pi()) + 1"
+
+WEEKDAY_DECODE_CENTRES_SQL = f"""
+SELECT model_id, cluster, {_DOW} AS dow, {_DOW_LEGACY} AS dow_legacy
+FROM (SELECT DISTINCT * FROM hotspot_models) WHERE wx IS NOT NULL AND wy IS NOT NULL
+"""
+
+_POINTS_2D = "SELECT row_number() OVER () AS pid, accident_id, recorded_at, x, y FROM accidents WHERE x IS NOT NULL AND y IS NOT NULL"
+_POINTS_4D = f"""
+SELECT row_number() OVER () AS pid, x, y, d AS day_int, sin(2 * pi() * d / 7) AS wx, cos(2 * pi() * d / 7) AS wy
+FROM (SELECT x, y, {_DAY_INT} AS d FROM accidents WHERE x IS NOT NULL AND y IS NOT NULL) WHERE d <> 999
+"""
+_MODELS_2D = """
+SELECT DISTINCT model_id, cluster, x, y FROM hotspot_models
+WHERE model_id IN (SELECT model_id FROM hotspot_models GROUP BY model_id HAVING count(wx) = 0)
+"""
+
+# Every 2-D point with its nearest centre (ties to the lower cluster) in every 2-D model.
+NEAREST_2D_SQL = f"""
+SELECT p.pid, p.accident_id, p.recorded_at, p.x, p.y, m.model_id,
+       arg_min(m.cluster, ((p.x - m.x) * (p.x - m.x) + (p.y - m.y) * (p.y - m.y), m.cluster)) AS cluster,
+       min((p.x - m.x) * (p.x - m.x) + (p.y - m.y) * (p.y - m.y)) AS d2
+FROM ({_POINTS_2D}) p, ({_MODELS_2D}) m
+GROUP BY p.pid, p.accident_id, p.recorded_at, p.x, p.y, m.model_id
+"""
+
+ASSIGN_NEAREST_HOTSPOT_SQL = f"""
+SELECT accident_id, recorded_at, cluster, sqrt(d2) AS distance FROM ({NEAREST_2D_SQL}) WHERE model_id = 4
+"""
+
+HOTSPOT_CLUSTER_STATS_SQL = f"""
+SELECT m.model_id, m.cluster, count(n.pid) AS points, avg(n.x) AS mean_x, avg(n.y) AS mean_y,
+       coalesce(sum(n.d2), 0) AS sse
+FROM ({_MODELS_2D}) m LEFT JOIN ({NEAREST_2D_SQL}) n ON n.model_id = m.model_id AND n.cluster = m.cluster
+GROUP BY m.model_id, m.cluster
+"""
+
+_NEAREST_4D = f"""
+SELECT p.pid, p.day_int, m.model_id,
+       arg_min(m.cluster, ((p.x - m.x) * (p.x - m.x) + (p.y - m.y) * (p.y - m.y)
+                           + (p.wx - m.wx) * (p.wx - m.wx) + (p.wy - m.wy) * (p.wy - m.wy), m.cluster)) AS cluster,
+       min((p.x - m.x) * (p.x - m.x) + (p.y - m.y) * (p.y - m.y)
+           + (p.wx - m.wx) * (p.wx - m.wx) + (p.wy - m.wy) * (p.wy - m.wy)) AS d2
+FROM ({_POINTS_4D}) p, (SELECT DISTINCT * FROM hotspot_models WHERE wx IS NOT NULL AND wy IS NOT NULL) m
+GROUP BY p.pid, p.day_int, m.model_id
+"""
+
+HOTSPOT_CELL_WEEKDAY_SQL = f"""
+SELECT cluster, day_int, count(*) AS rows FROM ({_NEAREST_4D}) WHERE model_id = 2 GROUP BY cluster, day_int
+"""
+
+CLUSTERING_COST_SQL = f"""
+SELECT CAST(model_id AS INTEGER) AS model_id, count(*) AS points, sum(d2) AS wssse FROM ({NEAREST_2D_SQL}) GROUP BY model_id
+UNION ALL
+SELECT CAST(model_id AS INTEGER), count(*), sum(d2) FROM ({_NEAREST_4D}) GROUP BY model_id
+"""
+
+COMPARE_HOTSPOT_MODELS_SQL = """
+SELECT a.cluster AS cluster_a,
+       arg_min(b.cluster, ((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y), b.cluster)) AS cluster_b,
+       sqrt(min((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS distance
+FROM (SELECT DISTINCT * FROM hotspot_models WHERE model_id = 3) a,
+     (SELECT DISTINCT * FROM hotspot_models WHERE model_id = 1) b
+GROUP BY a.cluster
+"""

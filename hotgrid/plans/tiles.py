@@ -154,3 +154,108 @@ def sheet_bounds_lonlat(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = add_lonlat(s, "x0", "y0", "lon_sw", "lat_sw")
     s = add_lonlat(s, "x1", "y1", "lon_ne", "lat_ne")
     return s.select("ref_id", "level", "lon_sw", "lat_sw", "lon_ne", "lat_ne")
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables as views under their own names; the tests compare
+# each job with the rows these statements return.
+
+# Cell indexes (i, j) of the 3 km grid for rows inside the grid, else NULL.
+CELLS_SQL = """
+SELECT *,
+  CASE WHEN x >= -76000 AND x < 884000 AND y >= 6570000 AND y < 7818000
+       THEN CAST(floor((x + 460000) / 3000) AS BIGINT) END AS i,
+  CASE WHEN x >= -76000 AND x < 884000 AND y >= 6570000 AND y < 7818000
+       THEN CAST(floor((y - 6570000) / 3000) AS BIGINT) END AS j
+FROM {source}
+"""
+
+# Level-9 sheet name from the cell indexes.
+NAME9_SQL = """
+substr('KLMNPQRSTUVWX', CAST(j // 32 + 1 AS INTEGER), 1) || CAST(i // 64 AS VARCHAR)
+|| CAST(1 + 2 * ((i >> 5) % 2) + (j >> 5) % 2 AS VARCHAR)
+|| CAST(1 + 2 * ((i >> 4) % 2) + (j >> 4) % 2 AS VARCHAR)
+|| CAST(1 + 2 * ((i >> 3) % 2) + (j >> 3) % 2 AS VARCHAR)
+|| substr('ABCDEFGH', CAST(2 * ((i >> 1) % 4) + (j >> 1) % 2 + 1 AS INTEGER), 1)
+|| CAST(1 + 2 * (i % 2) + j % 2 AS VARCHAR)
+"""
+
+
+def name_at_level_sql(name9: str, level: int) -> str:
+    """SQL for the level-`level` name derived from a level-9 name expression."""
+    if level == 9:
+        return name9
+    keep = 2 + level // 2
+    if level % 2 == 0:
+        return f"left({name9}, {keep})"
+    return (f"left({name9}, {keep}) || CASE WHEN substr({name9}, {keep + 1}, 1) "
+            f"IN ('1', '2', 'A', 'B', 'C', 'D') THEN 'L' ELSE 'R' END")
+
+
+TILED_ACCIDENTS_SQL = f"SELECT *, {NAME9_SQL} AS tile9 FROM ({CELLS_SQL.format(source='accidents')}) WHERE i IS NOT NULL"
+
+TILE_POINTS_SQL = f"""
+SELECT accident_id, recorded_at, CASE WHEN i IS NOT NULL THEN {NAME9_SQL} END AS tile
+FROM ({CELLS_SQL.format(source='accidents')})
+"""
+
+ACCIDENTS_PER_TILE_SQL = f"SELECT tile9 AS tile, count(*) AS rows FROM ({TILED_ACCIDENTS_SQL}) GROUP BY 1"
+
+TILES_COVERED_SQL = f"""
+SELECT tile9 AS tile, arg_min(recorded_at, (recorded_at, accident_id)) AS first_recorded_at,
+       arg_min(accident_id, (recorded_at, accident_id)) AS first_accident_id, count(*) AS rows
+FROM ({TILED_ACCIDENTS_SQL}) GROUP BY 1
+"""
+
+TILE_HIERARCHY_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT {lv} AS level, {name_at_level_sql('tile9', lv)} AS tile, count(*) AS rows "
+    f"FROM ({TILED_ACCIDENTS_SQL}) GROUP BY 2"
+    for lv in range(10)
+)
+
+TOP_TILES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, tile) AS INTEGER) AS rank, tile, rows
+FROM (SELECT {name_at_level_sql('tile9', 8)} AS tile, count(*) AS rows FROM ({TILED_ACCIDENTS_SQL}) GROUP BY 1)
+QUALIFY rank <= 20
+"""
+
+ACCIDENTS_IN_SHEET_SQL = """
+SELECT accident_id, recorded_at, x, y FROM accidents
+WHERE x >= 308000 AND x < 404000 AND y >= 6666000 AND y < 6714000
+"""
+
+WEEKDAY_PROFILE_PER_TILE_SQL = f"""
+SELECT {name_at_level_sql('tile9', 5)} AS tile,
+       CASE vkpv WHEN 'Maanantai' THEN 1 WHEN 'Tiistai' THEN 2 WHEN 'Keskiviikko' THEN 3
+                 WHEN 'Torstai' THEN 4 WHEN 'Perjantai' THEN 5 WHEN 'Lauantai' THEN 6
+                 WHEN 'Sunnuntai' THEN 7 ELSE 999 END AS day_int,
+       count(*) AS rows
+FROM ({TILED_ACCIDENTS_SQL}) GROUP BY 1, 2
+"""
+
+# A valid sheet name (RE2: $ matches only at the very end) and its level.
+VALID_NAME_SQL = "regexp_full_match(tile, '[KLMNP-X][2-6]([1-4]{0,3}[LR]?|[1-4]{3}[A-H][1-4]?)')"
+LEVEL_SQL = (
+    f"CASE WHEN tile IS NULL OR NOT {VALID_NAME_SQL} THEN -1 WHEN length(tile) = 7 THEN 9 "
+    "WHEN right(tile, 1) IN ('L', 'R') THEN 2 * (length(tile) - 2) - 1 ELSE 2 * (length(tile) - 2) END"
+)
+
+TILE_LEVELS_SQL = f"SELECT ref_id, tile, CAST({LEVEL_SQL} AS INTEGER) AS level FROM sheet_refs"
+
+TILE_SIZES_SQL = f"""
+SELECT ref_id,
+  CAST(CASE WHEN lv >= 0 THEN [192, 96, 96, 48, 48, 24, 24, 12, 6, 3][lv + 1] * 1000 END AS INTEGER) AS width_m,
+  CAST(CASE WHEN lv >= 0 THEN [96, 96, 48, 48, 24, 24, 12, 12, 6, 3][lv + 1] * 1000 END AS INTEGER) AS height_m
+FROM (SELECT ref_id, {LEVEL_SQL} AS lv FROM sheet_refs)
+"""
+
+TILE_ANCESTORS_SQL = f"""
+SELECT ref_id, CAST(l AS INTEGER) AS level,
+  CASE WHEN l = lv THEN tile
+       WHEN l % 2 = 0 THEN left(tile, CAST(2 + l // 2 AS INTEGER))
+       ELSE left(tile, CAST(2 + l // 2 AS INTEGER))
+            || CASE WHEN substr(tile, CAST(3 + l // 2 AS INTEGER), 1) IN ('1', '2', 'A', 'B', 'C', 'D', 'L')
+                    THEN 'L' ELSE 'R' END END AS ancestor
+FROM (SELECT ref_id, tile, {LEVEL_SQL} AS lv FROM sheet_refs), range(0, 10) AS r(l)
+WHERE lv >= 0 AND l <= lv
+"""
