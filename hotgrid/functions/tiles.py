@@ -73,11 +73,15 @@ def in_grid(x, y) -> Column:
 
 
 def _digit(i: Column, j: Column, shift: int) -> Column:
-    """Quadrant digit 1 SW, 2 NW, 3 SE, 4 NE of cell (i, j) at a 2**shift cell block."""
+    """Quadrant digit 1 SW, 2 NW, 3 SE, 4 NE of cell (i, j) in a block 2**shift cells wide.
+
+    Sheets at the digit levels are twice as wide as high, so the block is
+    2**(shift - 1) cells high (the last digit splits a square 6 km cell).
+    """
     return (
         F.lit(1)
         + F.lit(2) * F.pmod(F.shiftright(i, shift), F.lit(2))
-        + F.pmod(F.shiftright(j, shift), F.lit(2))
+        + F.pmod(F.shiftright(j, max(shift - 1, 0)), F.lit(2))
     ).cast("string")
 
 

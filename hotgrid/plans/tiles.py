@@ -173,9 +173,9 @@ FROM {source}
 # Level-9 sheet name from the cell indexes.
 NAME9_SQL = """
 substr('KLMNPQRSTUVWX', CAST(j // 32 + 1 AS INTEGER), 1) || CAST(i // 64 AS VARCHAR)
-|| CAST(1 + 2 * ((i >> 5) % 2) + (j >> 5) % 2 AS VARCHAR)
-|| CAST(1 + 2 * ((i >> 4) % 2) + (j >> 4) % 2 AS VARCHAR)
-|| CAST(1 + 2 * ((i >> 3) % 2) + (j >> 3) % 2 AS VARCHAR)
+|| CAST(1 + 2 * ((i >> 5) % 2) + (j >> 4) % 2 AS VARCHAR)
+|| CAST(1 + 2 * ((i >> 4) % 2) + (j >> 3) % 2 AS VARCHAR)
+|| CAST(1 + 2 * ((i >> 3) % 2) + (j >> 2) % 2 AS VARCHAR)
 || substr('ABCDEFGH', CAST(2 * ((i >> 1) % 4) + (j >> 1) % 2 + 1 AS INTEGER), 1)
 || CAST(1 + 2 * (i % 2) + j % 2 AS VARCHAR)
 """
