@@ -632,17 +632,22 @@ def fit_kmeans(spark: SparkSession, points: DataFrame, features: list[str], ks:
 
 
 def fit_kmeans_by_group(spark: SparkSession, points: DataFrame, features: list[str], group_col: str,
-                        k: int, seed: int = 1, max_iter: int = 1000, tol: float = 1e-9) -> dict:
+                        k: int, seed: int = 1, max_iter: int = 1000, tol: float = 1e-9,
+                        sample_points: int = 200_000) -> dict:
     """Fit a separate k-means local optimum within every group of `group_col`.
 
-    Initial centres are k distinct points of the group chosen by a seeded
-    hash; all groups iterate together, one pass over the points per step.
-    Returns {group value: ModelFit}.
+    Each group is seeded by k-means++ over up to 10·k of its distinct points,
+    chosen by a seeded hash (at most `sample_points` in all reach the
+    driver); then all groups iterate together, one pass over the points per
+    step. Returns {group value: ModelFit}.
     """
     with Lloyd(spark, points, features, group_col=group_col) as engine:
         gids = range(len(engine.group_values))
-        init = engine.sample_distinct({g: k for g in gids}, seed)
-        start = {(g, 0): init.get(g, np.zeros((0, len(features)))) for g in gids}
+        per_group = max(k, min(10 * k, sample_points // max(1, len(gids))))
+        pool = engine.sample_distinct({g: per_group for g in gids}, seed)
+        empty = np.zeros((0, len(features)))
+        start = {(g, 0): kmeanspp(pool.get(g, empty), k, seed + g) if len(pool.get(g, empty)) else empty
+                 for g in gids}
         fits = engine.fit(start, target_k={(g, 0): k for g in gids}, max_iter=max_iter, tol=tol)
         return {engine.group_values[g]: fits[(g, 0)] for g in gids if (g, 0) in fits}
 

@@ -8,6 +8,7 @@ overwrite, so loading a file again replaces exactly that file's rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,12 @@ def load_accident_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Data
 
     Returns the (accepted, rejected) tables as read back.
     """
-    classified = af.classify_lines(lines)
-    write_by_file(af.typed_rows(classified), f"{out_dir}/accidents")
-    write_by_file(af.rejected_lines(classified), f"{out_dir}/quarantine")
+    classified = af.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_by_file(af.typed_rows(classified), f"{out_dir}/accidents")
+        write_by_file(af.rejected_lines(classified), f"{out_dir}/quarantine")
+    finally:
+        classified.unpersist()
     spark = lines.sparkSession
     acc = spark.read.parquet(f"{out_dir}/accidents").select(*ACCIDENT_COLUMNS)
     rej = spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason")
@@ -93,19 +97,23 @@ def export_lonlat_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Data
     """Reproject point lines and write the exports and the rejects under `out_dir`.
 
     `lonlat/file_name=<file>/` holds one LONGITUDE,LATITUDE,LABEL CSV per
-    input file, labels with commas quoted; `rejects/` lists bad-header files
-    and unreadable lines. Returns (rows, rejects).
+    input file, labels with commas quoted; `rows/` the same rows with
+    file_name and line_no (Parquet); `rejects/` lists bad-header files and
+    unreadable lines. Returns (rows, rejects) as written.
     """
-    classified = pf.classify_lines(lines)
+    classified = pf.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     rows = lonlat_rows(pf.kept_points(classified))
     out = rows.select("file_name", "line_no", F.col("longitude").alias("LONGITUDE"),
                       F.col("latitude").alias("LATITUDE"), F.col("label").alias("LABEL"))
+    write_by_file(rows, f"{out_dir}/rows")
     (out.sortWithinPartitions("file_name", "line_no").drop("line_no")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", "true").partitionBy("file_name").csv(f"{out_dir}/lonlat"))
-    rej = pf.rejects(lines, classified)
-    write_by_file(rej, f"{out_dir}/rejects")
-    return rows, rej
+    write_by_file(pf.rejects(lines, classified), f"{out_dir}/rejects")
+    classified.unpersist()
+    spark = lines.sparkSession
+    return (spark.read.parquet(f"{out_dir}/rows").select("file_name", "line_no", "longitude", "latitude", "label"),
+            spark.read.parquet(f"{out_dir}/rejects").select("file_name", "line_no", "line", "reason"))
 
 
 def export_lonlat_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -34,8 +34,9 @@ REQUIRED_FIELDS = ("tunnus", "x", "y", "vkpv")
 OPTIONAL_FIELDS = ("kunta", "pvm")
 
 # One field of a data line, matched with the ';' before it (the line gets a leading ';'):
-# double-quoted runs (with "" escapes) and characters other than ';'.
-FIELD_PATTERN = r';((?:"(?:[^"]|"")*"|[^;"]|")*)'
+# runs of characters other than ';' and '"', double-quoted runs (with "" escapes), or a
+# stray quote. Possessive quantifiers keep the match linear in the line length.
+FIELD_PATTERN = r';((?:[^;"]++|"(?:[^"]++|"")*+"|")*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_FORMAT = "d.M.yyyy"
@@ -68,6 +69,19 @@ def _equals(value: str):
     return lambda n: n == F.lit(value)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over at least as many partitions as the cluster has cores.
+
+    Parsing is per line and CPU-bound; a small table scanned as one
+    partition would otherwise be parsed by a single task. Large tables
+    already scan as many partitions and are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def header_info(lines: DataFrame) -> DataFrame:
     """One row per file: header validity, field count and the position of each mapped field."""
     h = lines.where(F.col("line_no") == 1).select(
@@ -109,12 +123,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     positions needed to type the accepted fields.
     """
     heads = header_info(lines)
-    body = lines.where(F.col("line_no") > 1).select(
+    body = spread(lines.where(F.col("line_no") > 1)).select(
         "file_name", "line_no", "line", strip_cr(F.col("line")).alias("text"))
     j = body.join(heads, "file_name", "left")
     j = j.withColumn("fields", split_quoted(F.col("text")))
     blank = is_blank(F.col("text"))
-    repeat = normalise(F.col("text")) == F.col("header_key")
+    repeat = _repeats_header(F.col("text"), F.col("header_key"))
     x = _number(_field("x"))
     y = _number(_field("y"))
     tunnus = strip(_field("tunnus"))
@@ -124,13 +138,27 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~tunnus.rlike(INTEGER_PATTERN) | tunnus.try_cast("bigint").isNull(), F.lit("bad_id"))
         .when(_bad_number(x) | _bad_number(y), F.lit("bad_number"))
     )
+    skipped = blank | F.coalesce(repeat, F.lit(False))
+    j = j.withColumns({"_skip": skipped, "_reason": reason})
     status = (
-        F.when(blank | F.coalesce(repeat, F.lit(False)), F.lit(STATUS_SKIPPED))
-        .when(reason.isNotNull(), F.lit(STATUS_REJECTED))
+        F.when(F.col("_skip"), F.lit(STATUS_SKIPPED))
+        .when(F.col("_reason").isNotNull(), F.lit(STATUS_REJECTED))
         .otherwise(F.lit(STATUS_ACCEPTED))
     )
-    j = j.withColumn("status", status)
-    return j.withColumn("reason", F.when(F.col("status") == STATUS_REJECTED, reason))
+    return j.withColumns({
+        "status": status,
+        "reason": F.when(~F.col("_skip"), F.col("_reason")),
+    }).drop("_skip", "_reason")
+
+
+def _repeats_header(text: Column, header_key: Column) -> Column:
+    """Whether a line equals its file's header, ignoring case and white space.
+
+    The full comparison strips every white-space character, so it runs only
+    for lines whose first non-blank character matches the header's.
+    """
+    first = F.lower(F.regexp_extract(text, r"^(?U)\s*(\S)", 1))
+    return F.when(first == F.substring(header_key, 1, 1), normalise(text) == header_key).otherwise(F.lit(False))
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
@@ -184,11 +212,11 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     every value is empty.
     """
     heads = header_info(lines)
-    body = lines.where(F.col("line_no") > 1).select("file_name", strip_cr(F.col("line")).alias("text"))
+    body = spread(lines.where(F.col("line_no") > 1)).select("file_name", strip_cr(F.col("line")).alias("text"))
     j = body.join(heads.select("file_name", "n_fields", "header_key"), "file_name", "left")
     j = j.withColumn("fields", split_quoted(F.col("text")))
     blank = is_blank(F.col("text"))
-    repeat = F.coalesce(normalise(F.col("text")) == F.col("header_key"), F.lit(False))
+    repeat = F.coalesce(_repeats_header(F.col("text"), F.col("header_key")), F.lit(False))
     vals = j.where(~blank & ~repeat & (F.size("fields") == F.col("n_fields")))
     v = vals.select("file_name", F.posexplode("fields").alias("pos0", "value"))
     val = F.col("value")

@@ -41,7 +41,11 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Lines 2.. of accepted files with status kept / dropped / rejected and parsed values."""
     heads = header_verdicts(lines).where(F.col("header_ok")).select("file_name")
-    body = lines.where(F.col("line_no") > 1).join(heads, "file_name", "left_semi")
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    body = lines.where(F.col("line_no") > 1)
+    if body.rdd.getNumPartitions() < cores:
+        body = body.repartition(cores)
+    body = body.join(heads, "file_name", "left_semi")
     fields = F.split(strip(F.col("line")), ",", -1)
     b = body.select("file_name", "line_no", "line", fields.alias("f"))
     xs = strip(F.get(F.col("f"), 0))
