@@ -525,27 +525,35 @@ class Lloyd:
 SEED_SAMPLE_POINTS = 20_000
 
 
-def kmeanspp(points: np.ndarray, k: int, seed: int) -> np.ndarray:
+def kmeanspp(points: np.ndarray, k: int, seed: int, distinct: bool = False) -> np.ndarray:
     """k-means++ seeding (Arthur and Vassilvitskii, 2007) over a small point array.
 
     Each next centre is drawn with probability proportional to the squared
     distance to the nearest centre chosen so far. Returns at most k distinct
-    points (fewer when the array has fewer distinct points).
+    points (fewer when the array has fewer distinct points); pass
+    distinct=True when the rows are already distinct.
     """
     rng = np.random.default_rng(seed)
-    pts = np.unique(points, axis=0)
+    pts = points if distinct else np.unique(points, axis=0)
     if len(pts) <= k:
         return pts
+    cols = [np.ascontiguousarray(pts[:, j]) for j in range(pts.shape[1])]
+
+    def dist2(i: int) -> np.ndarray:
+        out = (cols[0] - cols[0][i]) ** 2
+        for c in cols[1:]:
+            out += (c - c[i]) ** 2
+        return out
+
     chosen = [int(rng.integers(len(pts)))]
-    d2 = ((pts - pts[chosen[0]]) ** 2).sum(axis=1)
+    d2 = dist2(chosen[0])
     for _ in range(1, k):
-        total = d2.sum()
-        if total <= 0:
+        cum = np.cumsum(d2)
+        if cum[-1] <= 0:
             break
-        i = int(np.searchsorted(np.cumsum(d2), rng.random() * total, side="right"))
-        i = min(i, len(pts) - 1)
+        i = min(int(np.searchsorted(cum, rng.random() * cum[-1], side="right")), len(pts) - 1)
         chosen.append(i)
-        d2 = np.minimum(d2, ((pts - pts[i]) ** 2).sum(axis=1))
+        np.minimum(d2, dist2(i), out=d2)
     return pts[chosen]
 
 
@@ -562,7 +570,8 @@ def sample_seeds(points: DataFrame, features: list[str], ks: Iterable[int], seed
     frac = min(1.0, want / max(n, 1))
     sample = points.select(*features).sample(fraction=frac, seed=seed) if frac < 1.0 else points.select(*features)
     rows = np.array(sample.limit(2 * want).collect(), dtype=np.float64).reshape(-1, len(features))
-    return {k: kmeanspp(rows, k, seed + k) for k in ks}
+    rows = np.unique(rows, axis=0)
+    return {k: kmeanspp(rows, k, seed + k, distinct=True) for k in ks}
 
 
 def mllib_fit(spark: SparkSession, points: DataFrame, features: list[str], ks: Iterable[int],
