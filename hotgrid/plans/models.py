@@ -305,3 +305,25 @@ FROM (SELECT DISTINCT * FROM hotspot_models WHERE model_id = 3) a,
      (SELECT DISTINCT * FROM hotspot_models WHERE model_id = 1) b
 GROUP BY a.cluster
 """
+
+HOTSPOT_TILES_SQL = """
+SELECT model_id, cluster, tile9, CASE WHEN tile9 IS NOT NULL THEN left(tile9, 4)
+  || CASE WHEN substr(tile9, 5, 1) IN ('1', '2') THEN 'L' ELSE 'R' END END AS tile5
+FROM (
+  SELECT model_id, cluster, CASE WHEN i IS NOT NULL THEN
+    substr('KLMNPQRSTUVWX', CAST(j // 32 + 1 AS INTEGER), 1) || CAST(i // 64 AS VARCHAR)
+    || CAST(1 + 2 * ((i >> 5) % 2) + (j >> 4) % 2 AS VARCHAR)
+    || CAST(1 + 2 * ((i >> 4) % 2) + (j >> 3) % 2 AS VARCHAR)
+    || CAST(1 + 2 * ((i >> 3) % 2) + (j >> 2) % 2 AS VARCHAR)
+    || substr('ABCDEFGH', CAST(2 * ((i >> 1) % 4) + (j >> 1) % 2 + 1 AS INTEGER), 1)
+    || CAST(1 + 2 * (i % 2) + j % 2 AS VARCHAR) END AS tile9
+  FROM (
+    SELECT DISTINCT model_id, cluster,
+      CASE WHEN x >= -76000 AND x < 884000 AND y >= 6570000 AND y < 7818000
+           THEN CAST(floor((x + 460000) / 3000) AS BIGINT) END AS i,
+      CASE WHEN x >= -76000 AND x < 884000 AND y >= 6570000 AND y < 7818000
+           THEN CAST(floor((y - 6570000) / 3000) AS BIGINT) END AS j
+    FROM hotspot_models
+  )
+)
+"""

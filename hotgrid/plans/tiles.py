@@ -259,3 +259,48 @@ SELECT ref_id, CAST(l AS INTEGER) AS level,
 FROM (SELECT ref_id, tile, {LEVEL_SQL} AS lv FROM sheet_refs), range(0, 10) AS r(l)
 WHERE lv >= 0 AND l <= lv
 """
+
+TILE_WEEKDAY_MEAN_SQL = f"""
+SELECT tile, rows, wx, wy,
+  CASE WHEN sqrt(wx * wx + wy * wy) >= 1e-9 THEN ((round(atan2(wx, wy) * 7 / (2 * pi()), 9) - 1) % 7 + 7) % 7 + 1 END AS dow
+FROM (
+  SELECT {name_at_level_sql('tile9', 5)} AS tile, count(*) AS rows,
+         avg(sin(2 * pi() * d / 7)) AS wx, avg(cos(2 * pi() * d / 7)) AS wy
+  FROM (SELECT tile9, CASE vkpv WHEN 'Maanantai' THEN 1 WHEN 'Tiistai' THEN 2 WHEN 'Keskiviikko' THEN 3
+                      WHEN 'Torstai' THEN 4 WHEN 'Perjantai' THEN 5 WHEN 'Lauantai' THEN 6
+                      WHEN 'Sunnuntai' THEN 7 ELSE 999 END AS d FROM ({TILED_ACCIDENTS_SQL}))
+  WHERE d <> 999 GROUP BY 1
+)
+"""
+
+# Exact distinct counts; the job's sketch estimate must equal them while counts stay small.
+TILES_COVERED_EXACT_COUNT_SQL = f"""
+SELECT municipality, count(*) AS rows, count(DISTINCT tile9) AS tiles FROM ({TILED_ACCIDENTS_SQL}) GROUP BY municipality
+"""
+
+TILE_ANCHORS_SQL = f"""
+WITH s AS (
+  SELECT ref_id, tile, anchor, {LEVEL_SQL} AS lv FROM sheet_refs
+), g AS (
+  SELECT ref_id, anchor, lv,
+    -460000 + 192000 * CAST(substr(tile, 2, 1) AS INTEGER)
+      + 96000 * (substr(tile, 3, 1) IN ('3', '4', 'R'))::INTEGER + 48000 * (substr(tile, 4, 1) IN ('3', '4', 'R'))::INTEGER
+      + 24000 * (substr(tile, 5, 1) IN ('3', '4', 'R'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('C', 'D'))::INTEGER
+      + 12000 * (substr(tile, 6, 1) IN ('E', 'F', 'R'))::INTEGER + 18000 * (substr(tile, 6, 1) IN ('G', 'H'))::INTEGER
+      + 3000 * (substr(tile, 7, 1) IN ('3', '4'))::INTEGER AS x0,
+    6570000 + 96000 * (instr('KLMNPQRSTUVWX', substr(tile, 1, 1)) - 1)
+      + 48000 * (substr(tile, 3, 1) IN ('2', '4'))::INTEGER + 24000 * (substr(tile, 4, 1) IN ('2', '4'))::INTEGER
+      + 12000 * (substr(tile, 5, 1) IN ('2', '4'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('B', 'D', 'F', 'H'))::INTEGER
+      + 3000 * (substr(tile, 7, 1) IN ('2', '4'))::INTEGER AS y0,
+    [192, 96, 96, 48, 48, 24, 24, 12, 6, 3][lv + 1] * 1000 AS w,
+    [96, 96, 48, 48, 24, 24, 12, 12, 6, 3][lv + 1] * 1000 AS h
+  FROM s WHERE lv >= 0
+), f AS (
+  SELECT * FROM (VALUES ('sw', 0.0, 0.0), ('ll', 0.0, 0.0), ('nw', 0.0, 1.0), ('ul', 0.0, 1.0),
+    ('ne', 1.0, 1.0), ('ur', 1.0, 1.0), ('se', 1.0, 0.0), ('lr', 1.0, 0.0), ('n', 0.5, 1.0), ('u', 0.5, 1.0),
+    ('s', 0.5, 0.0), ('d', 0.5, 0.0), ('w', 0.0, 0.5), ('l', 0.0, 0.5), ('e', 1.0, 0.5), ('r', 1.0, 0.5),
+    ('0', 0.5, 0.5), ('c', 0.5, 0.5)) AS t(anchor, fx, fy)
+)
+SELECT s.ref_id, CAST(g.x0 + f.fx * g.w AS DOUBLE) AS x, CAST(g.y0 + f.fy * g.h AS DOUBLE) AS y
+FROM s LEFT JOIN g ON g.ref_id = s.ref_id LEFT JOIN f ON f.anchor = coalesce(s.anchor, 'sw')
+"""

@@ -28,6 +28,10 @@ CASES = [
     (tiles.tile_levels, tiles.TILE_LEVELS_SQL),
     (tiles.tile_sizes, tiles.TILE_SIZES_SQL),
     (tiles.tile_ancestors, tiles.TILE_ANCESTORS_SQL),
+    (tiles.tile_anchors, tiles.TILE_ANCHORS_SQL),
+    (tiles.tile_weekday_mean, tiles.TILE_WEEKDAY_MEAN_SQL),
+    (tiles.tiles_covered_approx_count, tiles.TILES_COVERED_EXACT_COUNT_SQL),
+    (models.hotspot_tiles, models.HOTSPOT_TILES_SQL),
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
     (models.assign_nearest_hotspot, models.ASSIGN_NEAREST_HOTSPOT_SQL),
     (models.hotspot_cluster_stats, models.HOTSPOT_CLUSTER_STATS_SQL),
