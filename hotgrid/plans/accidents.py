@@ -33,13 +33,17 @@ def current_reports(acc: DataFrame) -> DataFrame:
     return acc.groupBy("accident_id").agg(latest).select("accident_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def keep_first(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+def keep_first(df: DataFrame, key: list[str] | None, order: list[str]) -> DataFrame:
     """Keep, for each key, the row that comes first in `order` (keep-first deduplication).
 
+    The key defaults to the whole row apart from the order columns.
     Deterministic and independent of partitioning when `order` plus `key`
     identifies a row up to exact copies.
     """
+    key = key or [c for c in df.columns if c not in order]
     cols = [c for c in df.columns if c not in key]
+    if not cols:
+        return df.groupBy(*key).agg()
     first = F.min_by(F.struct(*cols), F.struct(*order)).alias("r")
     return df.groupBy(*key).agg(first).select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
 

@@ -39,7 +39,23 @@ def _model_dims(models: DataFrame) -> dict[int, list[str]]:
 
 
 def _all_centres(models: DataFrame, ids: list[int], dims: list[str]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    return {m: collect_centres(models, m, dims) for m in ids}
+    """(cluster ids, centres) of several models from one bounded collect.
+
+    Centres with a null coordinate in `dims` have no position and are left out.
+    """
+    sel = models.where(F.col("model_id").isin(ids))
+    for d in dims:
+        sel = sel.where(F.col(d).isNotNull())
+    n = sel.count()
+    if n > km.MAX_BROADCAST_CENTRES:
+        raise ValueError(f"{n} centres exceed {km.MAX_BROADCAST_CENTRES}")
+    rows = sel.select("model_id", "cluster", *dims).orderBy("model_id", "cluster").collect()
+    out = {}
+    for m in ids:
+        mine = [r for r in rows if r["model_id"] == m]
+        out[m] = (np.array([r["cluster"] for r in mine], dtype=np.int64),
+                  np.array([[float(r[d]) for d in dims] for r in mine], dtype=np.float64).reshape(-1, len(dims)))
+    return out
 
 
 def assign_nearest_hotspot(spark: SparkSession, tables_dir: str, model_id: int = 4) -> DataFrame:
