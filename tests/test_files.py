@@ -36,7 +36,7 @@ def split_quoted(s: str) -> list[str]:
     return out
 
 
-def reference_accidents(rows):
+def rule_accidents(rows):
     """(accepted rows, rejects, per-file counts) by the loading rules, line by line."""
     heads = {}
     for f, n, line in rows:
@@ -109,7 +109,7 @@ def test_accident_rules_on_handmade_lines(spark):
     classified = af.classify_lines(lines)
     got = {(r.file_name, r.line_no): tuple(r)[2:] for r in af.typed_rows(classified).collect()}
     rej = {(r.file_name, r.line_no): r.reason for r in af.rejected_lines(classified).collect()}
-    exp_acc, exp_rej, exp_rep = reference_accidents(HANDMADE)
+    exp_acc, exp_rej, exp_rep = rule_accidents(HANDMADE)
     assert got == exp_acc
     assert rej == {k: v[1] for k, v in exp_rej.items()}
     assert rej == {("a.csv", 6): "bad_number", ("a.csv", 7): "bad_id", ("a.csv", 8): "field_count",
@@ -123,7 +123,7 @@ def test_accident_rules_on_handmade_lines(spark):
 
 def test_accident_loading_matches_rules_on_odd_tables(spark, odd, scratch):
     rows = duckdb.sql(f"SELECT file_name, line_no, line FROM '{odd}/accident_lines.parquet'").fetchall()
-    exp_acc, exp_rej, exp_rep = reference_accidents(rows)
+    exp_acc, exp_rej, exp_rep = rule_accidents(rows)
     lines = spark.read.parquet(f"{odd}/accident_lines.parquet")
     acc, rej = files.load_accident_lines(lines, scratch)
     assert {(r.file_name, r.line_no): tuple(r)[2:] for r in acc.collect()} == exp_acc
@@ -145,7 +145,7 @@ def test_schema_inference(spark):
     assert got == [(1, "id", "bigint"), (2, "n", "int"), (3, "v", "double"), (4, "t", "string"), (5, "e", "string")]
 
 
-def reference_points(rows):
+def rule_points(rows):
     ok = {}
     for f, n, line in rows:
         if n == 1:
@@ -177,7 +177,7 @@ def test_point_files_match_rules_on_odd_tables(spark, odd, scratch):
              ("e.csv", 1, " X , y,name"), ("e.csv", 2, "353000,6672000, depot ,extra"),
              ("e.csv", 3, "353000,6672000,"), ("e.csv", 4, "353000,6672000"), ("e.csv", 5, "353000"),
              ("e.csv", 6, "abc,6672000"), ("e.csv", 7, "x,y"), ("e.csv", 8, "\t"), ("e.csv", 9, "1e,2")]
-    kept, rej = reference_points(rows)
+    kept, rej = rule_points(rows)
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     got = {(r.file_name, r.line_no): (r.x, r.y, r.label) for r in pf.kept_points(pf.classify_lines(lines)).collect()}
     assert got == kept
