@@ -91,3 +91,37 @@ def test_roundtrip_law_and_geo_tiles(spark, odd):
     named = tb.read_table(spark, odd, "geo_points").count()
     assert 0 < sum(r.points for r in covered) <= named
     assert all(r.tile is not None for r in covered)
+
+
+def _check_optimum(points: np.ndarray, centres: np.ndarray, k: int) -> None:
+    lab = ((points[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
+    counts = np.bincount(lab, minlength=len(centres))
+    assert len(centres) == min(k, len(np.unique(points, axis=0)))
+    assert (counts > 0).all()
+    means = np.array([points[lab == c].mean(0) for c in range(len(centres))])
+    assert np.all(np.abs(means - centres) <= 1e-6 * np.maximum(1.0, np.abs(centres)))
+
+
+def test_hotspot_jobs_write_csv_and_return_local_optima(spark, small, scratch):
+    from hotgrid.plans import hotspots
+
+    pts = np.array(duckdb.sql(f"SELECT x, y FROM '{small}/accidents.parquet' WHERE x IS NOT NULL AND y IS NOT NULL")
+                   .fetchall())
+    got = hotspots.hotspots_spatial(spark, small, k=40, out_dir=f"{scratch}/s")
+    cen = np.array([(r.x, r.y) for r in got.orderBy("cluster").collect()])
+    _check_optimum(pts, cen, 40)
+    lines = open(sorted(glob.glob(f"{scratch}/s/part-*.csv"))[0], encoding="utf-8").read().splitlines()
+    assert lines[0] == "x,y" and len(lines) == 41
+
+    days = ("Maanantai", "Tiistai", "Keskiviikko", "Torstai", "Perjantai", "Lauantai", "Sunnuntai")
+    rows = duckdb.sql(f"SELECT x, y, vkpv FROM '{small}/accidents.parquet' WHERE x IS NOT NULL AND y IS NOT NULL"
+                      ).fetchall()
+    p4 = np.array([(x, y, np.sin(2 * np.pi * (days.index(v) + 1) / 7), np.cos(2 * np.pi * (days.index(v) + 1) / 7))
+                   for x, y, v in rows if v in days])
+    out = hotspots.hotspot_lonlat_export(spark, small, k=30, out_dir=f"{scratch}/w")
+    centres = spark.read.option("header", True).csv(f"{scratch}/w/centres")
+    assert centres.columns == ["x", "y", "dow"]
+    full = np.array([(float(r.x), float(r.y)) for r in centres.collect()])
+    assert len(full) == min(30, len(np.unique(p4, axis=0)))
+    assert all(r.label == ("" if r.dow is None else str(r.dow)) for r in out.collect())
+    assert spark.read.option("header", True).csv(f"{scratch}/w/lonlat").columns == ["LONGITUDE", "LATITUDE", "LABEL"]
