@@ -183,10 +183,11 @@ def hotspot_distance_quantiles(spark: SparkSession, tables_dir: str, accuracy: i
     dims = _model_dims(models)
     ids = sorted(m for m, d in dims.items() if d == SPATIAL)
     cents = _all_centres(models, ids, SPATIAL)
-    payload = {m: cents[m][1] for m in ids}
+    bc = spark.sparkContext.broadcast({m: cents[m][1] for m in ids})
     pts = tb.spatial_points(tb.accidents(spark, tables_dir, "x", "y"))
 
     def distances(batches):
+        payload = bc.value
         for pdf in batches:
             p = pdf[["x", "y"]].to_numpy(dtype=np.float64)
             for m, cen in payload.items():
