@@ -324,10 +324,9 @@ class Lloyd:
         self.group_values: list = [None]
         df = points
         if group_col is not None:
-            n_groups = df.select(group_col).distinct().count()
-            if n_groups > max_groups:
-                raise ValueError(f"{n_groups} groups exceed max_groups={max_groups}")
-            vals = [r[0] for r in df.select(group_col).distinct().collect()]
+            vals = [r[0] for r in df.select(group_col).distinct().limit(max_groups + 1).collect()]
+            if len(vals) > max_groups:
+                raise ValueError(f"more than max_groups={max_groups} groups")
             vals.sort(key=lambda v: (v is None, v))
             self.group_values = vals
             ids = F.create_map(*[x for i, v in enumerate(vals) if v is not None
