@@ -608,14 +608,16 @@ def mllib_fit(spark: SparkSession, points: DataFrame, features: list[str], ks: I
 
 def fit_kmeans(spark: SparkSession, points: DataFrame, features: list[str], ks: Iterable[int],
                seed: int = 1, init_steps: int = 2, method: str = "mllib", mllib_iter: int = 1000,
-               max_iter: int = 1000, tol: float = 1e-9) -> dict[int, ModelFit]:
+               mllib_tol: float = 1e-6, max_iter: int = 1000, tol: float = 1e-9) -> dict[int, ModelFit]:
     """Fit one k-means local optimum per k on all points (no grouping).
 
-    method="mllib": MLlib runs each k to its own fixed point (fits for
-    several k run concurrently); one batched pass of the engine then checks
-    every model exactly and repairs what MLlib leaves (empty clusters,
-    tie-breaking), iterating further only where needed. Cheapest when a data
-    pass is cheap.
+    method="mllib": MLlib iterates each k until no centre moves more than
+    `mllib_tol` (fits for several k run concurrently); the engine then checks
+    every model exactly and finishes what MLlib leaves (the last movements,
+    empty clusters, tie-breaking), iterating further only where needed. A
+    small nonzero tolerance keeps MLlib from chasing rounding noise when
+    partial sums combine in a different order on each iteration. Cheapest
+    when a data pass is cheap.
 
     method="batched": every k is seeded by k-means++ on one bounded sample,
     then all models iterate together, one pass over the points per step for
@@ -630,7 +632,7 @@ def fit_kmeans(spark: SparkSession, points: DataFrame, features: list[str], ks:
         raise ValueError("method must be 'mllib' or 'batched'")
     if method == "mllib":
         start = mllib_fit(spark, points, features, ks, seed=seed, init_steps=init_steps,
-                          max_iter=mllib_iter, tol=0.0)
+                          max_iter=mllib_iter, tol=mllib_tol)
     else:
         start = sample_seeds(points, features, ks, seed)
     with Lloyd(spark, points, features) as engine:
