@@ -524,11 +524,13 @@ class Lloyd:
 SEED_SAMPLE_POINTS = 20_000
 
 
-def kmeanspp(points: np.ndarray, k: int, seed: int, distinct: bool = False) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007) over a small point array.
+def kmeanspp(points: np.ndarray, k: int, seed: int, distinct: bool = False,
+             trials: int | None = None) -> np.ndarray:
+    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) over a small point array.
 
-    Each next centre is drawn with probability proportional to the squared
-    distance to the nearest centre chosen so far. Returns at most k distinct
+    Each step draws `trials` candidates (default 2 + ln k) with probability
+    proportional to the squared distance to the nearest centre chosen so far,
+    and keeps the one that lowers the total most. Returns at most k distinct
     points (fewer when the array has fewer distinct points); pass
     distinct=True when the rows are already distinct.
     """
@@ -536,23 +538,26 @@ def kmeanspp(points: np.ndarray, k: int, seed: int, distinct: bool = False) -> n
     pts = points if distinct else np.unique(points, axis=0)
     if len(pts) <= k:
         return pts
+    trials = trials or 2 + int(np.log(k))
     cols = [np.ascontiguousarray(pts[:, j]) for j in range(pts.shape[1])]
 
-    def dist2(i: int) -> np.ndarray:
-        out = (cols[0] - cols[0][i]) ** 2
+    def dist2(idx: np.ndarray) -> np.ndarray:
+        out = (cols[0][None, :] - cols[0][idx][:, None]) ** 2
         for c in cols[1:]:
-            out += (c - c[i]) ** 2
+            out += (c[None, :] - c[idx][:, None]) ** 2
         return out
 
     chosen = [int(rng.integers(len(pts)))]
-    d2 = dist2(chosen[0])
+    d2 = dist2(np.array(chosen))[0]
     for _ in range(1, k):
         cum = np.cumsum(d2)
         if cum[-1] <= 0:
             break
-        i = min(int(np.searchsorted(cum, rng.random() * cum[-1], side="right")), len(pts) - 1)
-        chosen.append(i)
-        np.minimum(d2, dist2(i), out=d2)
+        cand = np.minimum(np.searchsorted(cum, rng.random(trials) * cum[-1], side="right"), len(pts) - 1)
+        options = np.minimum(d2[None, :], dist2(cand))
+        pick = int(options.sum(axis=1).argmin())
+        chosen.append(int(cand[pick]))
+        d2 = options[pick]
     return pts[chosen]
 
 
