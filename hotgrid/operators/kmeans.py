@@ -339,8 +339,10 @@ class Lloyd:
         else:
             df = df.select(*self.features)
         parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
+        self.partitions = df.rdd.getNumPartitions()
+        if self.partitions < parallelism:
             df = df.repartition(parallelism)
+            self.partitions = parallelism
         self.points = df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
@@ -376,7 +378,7 @@ class Lloyd:
             d = self.dim
             partial = self.points.mapInPandas(_stats_fn(self.features, self.grouped, bc), _stats_schema(d))
             n_centres = sum(len(c) for c in centres.values())
-            if self.points.rdd.getNumPartitions() * n_centres <= DIRECT_COLLECT_ROWS:
+            if self.partitions * n_centres <= DIRECT_COLLECT_ROWS:
                 # Few partials: one stage, summed on the driver (bounded by the check above).
                 rows = partial.collect()
             else:
