@@ -1,0 +1 @@
+"""Native column expressions: weekdays, map sheets, projection and text helpers."""

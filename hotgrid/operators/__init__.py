@@ -1,0 +1 @@
+"""K-means engine and nearest-centre assignment."""

@@ -1,0 +1 @@
+"""Readers, raw-file parsers and sinks."""
