@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from hotgrid.functions import tiles as tl
 from hotgrid.functions import weekday as wd
-from hotgrid.functions.projection import add_lonlat
+from hotgrid.functions.projection import add_lonlat, lonlat_select_sql
 from hotgrid.session import scratch_path
 from hotgrid.sources import tables as tb
 
@@ -249,3 +249,8 @@ FROM (
   FROM accidents GROUP BY source_file
 )
 """
+
+POINTS_TO_LONLAT_SQL = (
+    "SELECT accident_id, recorded_at, lon, lat FROM ("
+    + lonlat_select_sql("SELECT accident_id, recorded_at, x, y FROM accidents") + ")"
+)

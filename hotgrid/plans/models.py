@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from hotgrid.functions import tiles as tl
 from hotgrid.functions import weekday as wd
-from hotgrid.functions.projection import add_lonlat
+from hotgrid.functions.projection import add_lonlat, lonlat_select_sql
 from hotgrid.operators import kmeans as km
 from hotgrid.operators.kmeans import nearest
 from hotgrid.operators.nearest import collect_centres, with_nearest
@@ -344,3 +344,8 @@ FROM (
   )
 )
 """
+
+HOTSPOT_MODEL_LONLAT_SQL = (
+    "SELECT model_id, cluster, lon, lat FROM ("
+    + lonlat_select_sql("SELECT DISTINCT model_id, cluster, x, y FROM hotspot_models") + ")"
+)

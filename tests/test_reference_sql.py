@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hotgrid.plans import accidents, models, tiles
+from hotgrid.plans import accidents, geo, models, tiles
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -32,6 +32,10 @@ CASES = [
     (tiles.tile_weekday_mean, tiles.TILE_WEEKDAY_MEAN_SQL),
     (tiles.tiles_covered_approx_count, tiles.TILES_COVERED_EXACT_COUNT_SQL),
     (models.hotspot_tiles, models.HOTSPOT_TILES_SQL),
+    (models.hotspot_model_lonlat, models.HOTSPOT_MODEL_LONLAT_SQL),
+    (accidents.points_to_lonlat, accidents.POINTS_TO_LONLAT_SQL),
+    (geo.points_to_grid, geo.POINTS_TO_GRID_SQL),
+    (geo.geo_points_tiles, geo.GEO_POINTS_TILES_SQL),
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
     (models.assign_nearest_hotspot, models.ASSIGN_NEAREST_HOTSPOT_SQL),
     (models.hotspot_cluster_stats, models.HOTSPOT_CLUSTER_STATS_SQL),
