@@ -122,3 +122,57 @@ def export_lonlat_csv(spark: SparkSession, tables_dir: str, out_dir: str | None
     rows, _ = export_lonlat_lines(lines, out_dir or scratch_path(spark, "export_lonlat_csv"))
     return rows
 
+
+
+# ----------------------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables as views under their own names; the tests compare
+# each job with the rows these statements return.
+
+def _strip_sql(expr: str) -> str:
+    """SQL removing leading and trailing white space of any kind."""
+    return f"regexp_replace({expr}, '^[\\s\\pZ\\x0B\\x{{85}}]+|[\\s\\pZ\\x0B\\x{{85}}]+$', '', 'g')"
+
+
+_NUMBER_RE = "[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+_POINT_LINES_SQL = f"""
+WITH h AS (
+  SELECT file_name, line AS header_line,
+         coalesce(len(f) >= 2 AND lower({_strip_sql('f[1]')}) = 'x' AND lower({_strip_sql('f[2]')}) = 'y', false) AS ok
+  FROM (SELECT file_name, line, string_split(line, ',') AS f FROM point_lines WHERE line_no = 1)
+), b AS (
+  SELECT p.file_name, p.line_no, p.line, string_split({_strip_sql('p.line')}, ',') AS f
+  FROM point_lines p JOIN h ON h.file_name = p.file_name AND h.ok
+  WHERE p.line_no > 1
+), c AS (
+  SELECT *,
+    CASE WHEN len(f) < 2 OR (lower({_strip_sql('f[1]')}) = 'x' AND lower({_strip_sql('f[2]')}) = 'y') THEN 'dropped'
+         WHEN regexp_full_match({_strip_sql('f[1]')}, '{_NUMBER_RE}')
+              AND regexp_full_match({_strip_sql('f[2]')}, '{_NUMBER_RE}') THEN 'kept'
+         ELSE 'rejected' END AS status
+  FROM b
+)
+"""
+
+SCAN_XY_POINTS_SQL = _POINT_LINES_SQL + f"""
+SELECT file_name, line_no, CAST({_strip_sql('f[1]')} AS DOUBLE) AS x, CAST({_strip_sql('f[2]')} AS DOUBLE) AS y,
+       CASE WHEN len(f) >= 3 THEN {_strip_sql('f[3]')} END AS label
+FROM c WHERE status = 'kept'
+"""
+
+POINT_LINE_REJECTS_SQL = _POINT_LINES_SQL + """
+SELECT file_name, CAST(1 AS BIGINT) AS line_no, header_line AS line, 'bad_header' AS reason FROM h WHERE NOT ok
+UNION ALL
+SELECT file_name, line_no, line, 'bad_number' FROM c WHERE status = 'rejected'
+"""
+
+POINT_FILE_REPORT_SQL = _POINT_LINES_SQL + """
+SELECT t.file_name, coalesce(h.ok, false) AS header_ok, t.lines,
+       coalesce(s.kept, 0) AS kept, coalesce(s.dropped, 0) AS dropped, coalesce(s.rejected, 0) AS rejected
+FROM (SELECT file_name, count(*) AS lines FROM point_lines GROUP BY file_name) t
+LEFT JOIN h ON h.file_name = t.file_name
+LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE status = 'kept') AS kept,
+                  count(*) FILTER (WHERE status = 'dropped') AS dropped,
+                  count(*) FILTER (WHERE status = 'rejected') AS rejected
+           FROM c GROUP BY file_name) s ON s.file_name = t.file_name
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hotgrid.plans import accidents, geo, models, tiles
+from hotgrid.plans import accidents, files, geo, models, tiles
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -36,6 +36,9 @@ CASES = [
     (accidents.points_to_lonlat, accidents.POINTS_TO_LONLAT_SQL),
     (geo.points_to_grid, geo.POINTS_TO_GRID_SQL),
     (geo.geo_points_tiles, geo.GEO_POINTS_TILES_SQL),
+    (files.scan_xy_points, files.SCAN_XY_POINTS_SQL),
+    (files.point_line_rejects, files.POINT_LINE_REJECTS_SQL),
+    (files.point_file_report, files.POINT_FILE_REPORT_SQL),
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
     (models.assign_nearest_hotspot, models.ASSIGN_NEAREST_HOTSPOT_SQL),
     (models.hotspot_cluster_stats, models.HOTSPOT_CLUSTER_STATS_SQL),
