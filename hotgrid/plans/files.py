@@ -176,3 +176,66 @@ LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE status = 'kept') AS kept,
                   count(*) FILTER (WHERE status = 'rejected') AS rejected
            FROM c GROUP BY file_name) s ON s.file_name = t.file_name
 """
+
+_ACCIDENT_LINES_SQL = f"""
+WITH hdr AS (
+  SELECT file_name, regexp_replace(line, '\\r$', '') AS header FROM accident_lines WHERE line_no = 1
+), h AS (
+  SELECT file_name, len(names) AS n_fields, lower(regexp_replace(header, '[\\s\\pZ\\x0B\\x{{85}}]', '', 'g')) AS header_key,
+    coalesce(len(list_filter(names, lambda n: n = 'tunnus')) = 1 AND len(list_filter(names, lambda n: n = 'x')) = 1
+             AND len(list_filter(names, lambda n: n = 'y')) = 1 AND len(list_filter(names, lambda n: n = 'vkpv')) = 1, false) AS ok,
+    list_position(names, 'tunnus') AS p_tunnus, list_position(names, 'x') AS p_x, list_position(names, 'y') AS p_y,
+    list_position(names, 'vkpv') AS p_vkpv, list_position(names, 'kunta') AS p_kunta, list_position(names, 'pvm') AS p_pvm
+  FROM (SELECT file_name, header,
+               list_transform(string_split(header, ';'), lambda n: lower({_strip_sql('n')})) AS names FROM hdr)
+), b AS (
+  SELECT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\\r$', '') AS text FROM accident_lines l WHERE l.line_no > 1
+), f AS (
+  SELECT b.*, h.* EXCLUDE (file_name),
+    list_transform(regexp_extract_all(';' || b.text, ';((?:"(?:[^"]|"")*"|[^;"]|")*)', 1),
+                   lambda v: CASE WHEN len(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+                             THEN replace(v[2:len(v) - 1], '""', '"') ELSE v END) AS fields
+  FROM b LEFT JOIN h ON h.file_name = b.file_name
+), v AS (
+  SELECT *,
+    {_strip_sql('fields[p_tunnus]')} AS tunnus,
+    replace({_strip_sql('fields[p_x]')}, ',', '.') AS xs,
+    replace({_strip_sql('fields[p_y]')}, ',', '.') AS ys
+  FROM f
+), c AS (
+  SELECT *,
+    regexp_replace(text, '[\\s\\pZ\\x0B\\x{{85}}]', '', 'g') = ''
+      OR coalesce(lower(regexp_replace(text, '[\\s\\pZ\\x0B\\x{{85}}]', '', 'g')) = header_key, false) AS skipped,
+    CASE WHEN NOT coalesce(ok, false) THEN 'bad_header'
+         WHEN len(fields) <> n_fields THEN 'field_count'
+         WHEN NOT regexp_full_match(tunnus, '[+-]?[0-9]+') OR TRY_CAST(tunnus AS BIGINT) IS NULL THEN 'bad_id'
+         WHEN (xs <> '' AND NOT regexp_full_match(xs, '{_NUMBER_RE}'))
+              OR (ys <> '' AND NOT regexp_full_match(ys, '{_NUMBER_RE}')) THEN 'bad_number' END AS why
+  FROM v
+)
+"""
+
+LOAD_ACCIDENT_FILES_SQL = _ACCIDENT_LINES_SQL + f"""
+SELECT file_name, line_no, CAST(tunnus AS BIGINT) AS accident_id, fields[p_vkpv] AS vkpv,
+  CASE WHEN xs <> '' THEN CAST(xs AS DOUBLE) END AS x, CASE WHEN ys <> '' THEN CAST(ys AS DOUBLE) END AS y,
+  CASE WHEN regexp_full_match({_strip_sql('fields[p_kunta]')}, '[+-]?[0-9]+')
+       THEN TRY_CAST({_strip_sql('fields[p_kunta]')} AS INTEGER) END AS municipality,
+  CASE WHEN regexp_full_match({_strip_sql('fields[p_pvm]')}, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+       THEN TRY_CAST(try_strptime({_strip_sql('fields[p_pvm]')}, '%d.%m.%Y') AS DATE) END AS occurred_date
+FROM c WHERE NOT skipped AND why IS NULL
+"""
+
+ACCIDENT_LINE_REJECTS_SQL = _ACCIDENT_LINES_SQL + """
+SELECT file_name, line_no, line, why AS reason FROM c WHERE NOT skipped AND why IS NOT NULL
+"""
+
+ACCIDENT_FILE_REPORT_SQL = _ACCIDENT_LINES_SQL + """
+SELECT t.file_name, coalesce(h.ok, false) AS header_ok, t.lines,
+  coalesce(s.accepted, 0) AS accepted, coalesce(s.skipped, 0) AS skipped, coalesce(s.rejected, 0) AS rejected
+FROM (SELECT file_name, count(*) AS lines FROM accident_lines GROUP BY file_name) t
+LEFT JOIN h ON h.file_name = t.file_name
+LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE NOT skipped AND why IS NULL) AS accepted,
+                  count(*) FILTER (WHERE skipped) AS skipped,
+                  count(*) FILTER (WHERE NOT skipped AND why IS NOT NULL) AS rejected
+           FROM c GROUP BY file_name) s ON s.file_name = t.file_name
+"""

@@ -39,6 +39,8 @@ CASES = [
     (files.scan_xy_points, files.SCAN_XY_POINTS_SQL),
     (files.point_line_rejects, files.POINT_LINE_REJECTS_SQL),
     (files.point_file_report, files.POINT_FILE_REPORT_SQL),
+    (files.accident_line_rejects, files.ACCIDENT_LINE_REJECTS_SQL),
+    (files.accident_file_report, files.ACCIDENT_FILE_REPORT_SQL),
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
     (models.assign_nearest_hotspot, models.ASSIGN_NEAREST_HOTSPOT_SQL),
     (models.hotspot_cluster_stats, models.HOTSPOT_CLUSTER_STATS_SQL),
@@ -55,3 +57,11 @@ def test_job_matches_reference_sql(spark, request, tables, job, sql):
     expected = duck(tables_dir).execute(sql).fetchall()
     actual = [tuple(r) for r in job(spark, tables_dir).collect()]
     assert_same_rows(actual, expected, rel=1e-9, abs_=1e-6)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_accident_load_matches_reference_sql(spark, request, tables, scratch):
+    tables_dir = request.getfixturevalue(tables)
+    expected = duck(tables_dir).execute(files.LOAD_ACCIDENT_FILES_SQL).fetchall()
+    actual = [tuple(r) for r in files.load_accident_files(spark, tables_dir, out_dir=scratch).collect()]
+    assert_same_rows(actual, expected)
