@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.functions.projection import add_lonlat
+from hotgrid.functions.projection import add_lonlat, lonlat_select_sql
 from hotgrid.session import scratch_path
 from hotgrid.sources import accident_files as af
 from hotgrid.sources import point_files as pf
@@ -239,3 +239,9 @@ LEFT JOIN (SELECT file_name, count(*) FILTER (WHERE NOT skipped AND why IS NULL)
                   count(*) FILTER (WHERE NOT skipped AND why IS NOT NULL) AS rejected
            FROM c GROUP BY file_name) s ON s.file_name = t.file_name
 """
+
+EXPORT_LONLAT_CSV_SQL = (
+    "SELECT file_name, line_no, lon AS longitude, lat AS latitude, "
+    "coalesce(label, '(' || printf('%.12g', lon) || ',' || printf('%.12g', lat) || ')') AS label FROM ("
+    + lonlat_select_sql("SELECT * FROM (" + SCAN_XY_POINTS_SQL + ")") + ")"
+)

@@ -349,3 +349,9 @@ HOTSPOT_MODEL_LONLAT_SQL = (
     "SELECT model_id, cluster, lon, lat FROM ("
     + lonlat_select_sql("SELECT DISTINCT model_id, cluster, x, y FROM hotspot_models") + ")"
 )
+
+CENTRES_CSV_EXPORT_SQL = f"""
+SELECT m.model_id, m.cluster, m.x, m.y, CASE WHEN d.w4 THEN {_DOW} END AS dow
+FROM (SELECT DISTINCT * FROM hotspot_models) m
+JOIN (SELECT model_id, count(wx) > 0 AS w4 FROM hotspot_models GROUP BY model_id) d ON d.model_id = m.model_id
+"""

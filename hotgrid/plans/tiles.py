@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from hotgrid.functions import tiles as tl
 from hotgrid.functions import weekday as wd
-from hotgrid.functions.projection import add_lonlat
+from hotgrid.functions.projection import add_lonlat, lonlat_select_sql
 from hotgrid.plans.accidents import mean_weekday
 from hotgrid.sources import tables as tb
 
@@ -278,29 +278,43 @@ TILES_COVERED_EXACT_COUNT_SQL = f"""
 SELECT municipality, count(*) AS rows, count(DISTINCT tile9) AS tiles FROM ({TILED_ACCIDENTS_SQL}) GROUP BY municipality
 """
 
+# Level, south-west corner and size of every valid requested sheet.
+SHEET_GEOMETRY_SQL = f"""
+SELECT ref_id, anchor, lv,
+  -460000 + 192000 * CAST(substr(tile, 2, 1) AS INTEGER)
+    + 96000 * (substr(tile, 3, 1) IN ('3', '4', 'R'))::INTEGER + 48000 * (substr(tile, 4, 1) IN ('3', '4', 'R'))::INTEGER
+    + 24000 * (substr(tile, 5, 1) IN ('3', '4', 'R'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('C', 'D'))::INTEGER
+    + 12000 * (substr(tile, 6, 1) IN ('E', 'F', 'R'))::INTEGER + 18000 * (substr(tile, 6, 1) IN ('G', 'H'))::INTEGER
+    + 3000 * (substr(tile, 7, 1) IN ('3', '4'))::INTEGER AS x0,
+  6570000 + 96000 * (instr('KLMNPQRSTUVWX', substr(tile, 1, 1)) - 1)
+    + 48000 * (substr(tile, 3, 1) IN ('2', '4'))::INTEGER + 24000 * (substr(tile, 4, 1) IN ('2', '4'))::INTEGER
+    + 12000 * (substr(tile, 5, 1) IN ('2', '4'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('B', 'D', 'F', 'H'))::INTEGER
+    + 3000 * (substr(tile, 7, 1) IN ('2', '4'))::INTEGER AS y0,
+  [192, 96, 96, 48, 48, 24, 24, 12, 6, 3][lv + 1] * 1000 AS w,
+  [96, 96, 48, 48, 24, 24, 12, 12, 6, 3][lv + 1] * 1000 AS h
+FROM (SELECT ref_id, tile, anchor, {LEVEL_SQL} AS lv FROM sheet_refs)
+WHERE lv >= 0
+"""
+
 TILE_ANCHORS_SQL = f"""
-WITH s AS (
-  SELECT ref_id, tile, anchor, {LEVEL_SQL} AS lv FROM sheet_refs
-), g AS (
-  SELECT ref_id, anchor, lv,
-    -460000 + 192000 * CAST(substr(tile, 2, 1) AS INTEGER)
-      + 96000 * (substr(tile, 3, 1) IN ('3', '4', 'R'))::INTEGER + 48000 * (substr(tile, 4, 1) IN ('3', '4', 'R'))::INTEGER
-      + 24000 * (substr(tile, 5, 1) IN ('3', '4', 'R'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('C', 'D'))::INTEGER
-      + 12000 * (substr(tile, 6, 1) IN ('E', 'F', 'R'))::INTEGER + 18000 * (substr(tile, 6, 1) IN ('G', 'H'))::INTEGER
-      + 3000 * (substr(tile, 7, 1) IN ('3', '4'))::INTEGER AS x0,
-    6570000 + 96000 * (instr('KLMNPQRSTUVWX', substr(tile, 1, 1)) - 1)
-      + 48000 * (substr(tile, 3, 1) IN ('2', '4'))::INTEGER + 24000 * (substr(tile, 4, 1) IN ('2', '4'))::INTEGER
-      + 12000 * (substr(tile, 5, 1) IN ('2', '4'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('B', 'D', 'F', 'H'))::INTEGER
-      + 3000 * (substr(tile, 7, 1) IN ('2', '4'))::INTEGER AS y0,
-    [192, 96, 96, 48, 48, 24, 24, 12, 6, 3][lv + 1] * 1000 AS w,
-    [96, 96, 48, 48, 24, 24, 12, 12, 6, 3][lv + 1] * 1000 AS h
-  FROM s WHERE lv >= 0
-), f AS (
+WITH f AS (
   SELECT * FROM (VALUES ('sw', 0.0, 0.0), ('ll', 0.0, 0.0), ('nw', 0.0, 1.0), ('ul', 0.0, 1.0),
     ('ne', 1.0, 1.0), ('ur', 1.0, 1.0), ('se', 1.0, 0.0), ('lr', 1.0, 0.0), ('n', 0.5, 1.0), ('u', 0.5, 1.0),
     ('s', 0.5, 0.0), ('d', 0.5, 0.0), ('w', 0.0, 0.5), ('l', 0.0, 0.5), ('e', 1.0, 0.5), ('r', 1.0, 0.5),
     ('0', 0.5, 0.5), ('c', 0.5, 0.5)) AS t(anchor, fx, fy)
 )
-SELECT s.ref_id, CAST(g.x0 + f.fx * g.w AS DOUBLE) AS x, CAST(g.y0 + f.fy * g.h AS DOUBLE) AS y
-FROM s LEFT JOIN g ON g.ref_id = s.ref_id LEFT JOIN f ON f.anchor = coalesce(s.anchor, 'sw')
+SELECT r.ref_id, CAST(g.x0 + f.fx * g.w AS DOUBLE) AS x, CAST(g.y0 + f.fy * g.h AS DOUBLE) AS y
+FROM sheet_refs r LEFT JOIN ({SHEET_GEOMETRY_SQL}) g ON g.ref_id = r.ref_id
+LEFT JOIN f ON f.anchor = coalesce(r.anchor, 'sw')
 """
+
+SHEET_BOUNDS_LONLAT_SQL = (
+    "SELECT ref_id, CAST(lv AS INTEGER) AS level, lon_sw, lat_sw, lon_ne, lat_ne FROM ("
+    + lonlat_select_sql(
+        lonlat_select_sql(
+            "SELECT ref_id, lv, CAST(x0 AS DOUBLE) AS x0, CAST(y0 AS DOUBLE) AS y0, "
+            f"CAST(x0 + w AS DOUBLE) AS x1, CAST(y0 + h AS DOUBLE) AS y1 FROM ({SHEET_GEOMETRY_SQL})",
+            x="x0", y="y0", lon="lon_sw", lat="lat_sw"),
+        x="x1", y="y1", lon="lon_ne", lat="lat_ne")
+    + ")"
+)

@@ -41,6 +41,10 @@ CASES = [
     (files.point_file_report, files.POINT_FILE_REPORT_SQL),
     (files.accident_line_rejects, files.ACCIDENT_LINE_REJECTS_SQL),
     (files.accident_file_report, files.ACCIDENT_FILE_REPORT_SQL),
+    (files.export_lonlat_csv, files.EXPORT_LONLAT_CSV_SQL),
+    (geo.geo_tiles_covered, geo.GEO_TILES_COVERED_SQL),
+    (models.centres_csv_export, models.CENTRES_CSV_EXPORT_SQL),
+    (tiles.sheet_bounds_lonlat, tiles.SHEET_BOUNDS_LONLAT_SQL),
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
     (models.assign_nearest_hotspot, models.ASSIGN_NEAREST_HOTSPOT_SQL),
     (models.hotspot_cluster_stats, models.HOTSPOT_CLUSTER_STATS_SQL),
