@@ -245,3 +245,23 @@ EXPORT_LONLAT_CSV_SQL = (
     "coalesce(label, '(' || printf('%.12g', lon) || ',' || printf('%.12g', lat) || ')') AS label FROM ("
     + lonlat_select_sql("SELECT * FROM (" + SCAN_XY_POINTS_SQL + ")") + ")"
 )
+
+INFER_ACCIDENT_SCHEMA_SQL = _ACCIDENT_LINES_SQL + f""", vals AS (
+  SELECT file_name, unnest(fields) AS value, generate_subscripts(fields, 1) AS pos
+  FROM c WHERE NOT skipped AND len(fields) = n_fields
+), agg AS (
+  SELECT file_name, pos, count(*) FILTER (WHERE value <> '') AS filled,
+    bool_and(value = '' OR (regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL)) AS all_int,
+    bool_and(value = '' OR (regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS BIGINT) IS NOT NULL)) AS all_long,
+    bool_and(value = '' OR regexp_full_match(value, '{_NUMBER_RE}')) AS all_double
+  FROM vals GROUP BY file_name, pos
+), names AS (
+  SELECT file_name, unnest(parts) AS raw, generate_subscripts(parts, 1) AS pos
+  FROM (SELECT file_name, string_split(regexp_replace(line, '\\r$', ''), ';') AS parts
+        FROM accident_lines WHERE line_no = 1)
+)
+SELECT n.file_name, CAST(n.pos AS INTEGER) AS position, {_strip_sql('n.raw')} AS name,
+  CASE WHEN coalesce(a.filled, 0) = 0 THEN 'string' WHEN a.all_int THEN 'int' WHEN a.all_long THEN 'bigint'
+       WHEN a.all_double THEN 'double' ELSE 'string' END AS type
+FROM names n LEFT JOIN agg a ON a.file_name = n.file_name AND a.pos = n.pos
+"""

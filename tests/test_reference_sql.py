@@ -42,6 +42,7 @@ CASES = [
     (files.accident_line_rejects, files.ACCIDENT_LINE_REJECTS_SQL),
     (files.accident_file_report, files.ACCIDENT_FILE_REPORT_SQL),
     (files.export_lonlat_csv, files.EXPORT_LONLAT_CSV_SQL),
+    (files.infer_accident_schema, files.INFER_ACCIDENT_SCHEMA_SQL),
     (geo.geo_tiles_covered, geo.GEO_TILES_COVERED_SQL),
     (models.centres_csv_export, models.CENTRES_CSV_EXPORT_SQL),
     (tiles.sheet_bounds_lonlat, tiles.SHEET_BOUNDS_LONLAT_SQL),
