@@ -254,3 +254,9 @@ POINTS_TO_LONLAT_SQL = (
     "SELECT accident_id, recorded_at, lon, lat FROM ("
     + lonlat_select_sql("SELECT accident_id, recorded_at, x, y FROM accidents") + ")"
 )
+
+ACCIDENT_FEATURE_TABLE_SQL = f"""
+SELECT accident_id, recorded_at, d AS day_int, [x, y, sin(2 * pi() * d / 7), cos(2 * pi() * d / 7)] AS features
+FROM (SELECT accident_id, recorded_at, x, y, {DAY_INT_SQL} AS d FROM accidents WHERE x IS NOT NULL AND y IS NOT NULL)
+WHERE d <> 999
+"""

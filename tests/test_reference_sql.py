@@ -18,6 +18,7 @@ CASES = [
     (accidents.accident_duplicate_rows, accidents.ACCIDENT_DUPLICATE_ROWS_SQL),
     (accidents.accident_sample_first_n, accidents.ACCIDENT_SAMPLE_FIRST_N_SQL),
     (accidents.coordinate_quality_report, accidents.COORDINATE_QUALITY_REPORT_SQL),
+    (accidents.accident_feature_table, accidents.ACCIDENT_FEATURE_TABLE_SQL),
     (tiles.tile_points, tiles.TILE_POINTS_SQL),
     (tiles.accidents_per_tile, tiles.ACCIDENTS_PER_TILE_SQL),
     (tiles.tiles_covered, tiles.TILES_COVERED_SQL),
