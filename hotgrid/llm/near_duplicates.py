@@ -6,9 +6,10 @@ keeps the value of the earliest round, least first, and late rounds aim at one
 bin each, so every bin fills. Documents that share a band of bins are compared.
 
 Documents with equal shingle sets form one class, of which only the first goes
-on. In a bucket everything is first compared with the bucket's first document,
-which settles groups of copies in linear time. Only what then still belongs to
-different components is compared pairwise, after a glance at the sketches.
+on. In a bucket everything is first compared with the bucket's first document and
+what that leaves open with some members of its component, which settles groups of
+copies in linear time. Only what then still belongs to different components is
+compared pairwise, after a glance at the sketches.
 Every link is confirmed on the whole shingle sets.
 """
 
@@ -32,10 +33,14 @@ ship_by_value(__name__)
 
 BANDS, BAND_ROWS = 25, 4
 BINS = BANDS * BAND_ROWS
-#: Sketches of documents at the threshold agree in 80 +- 4 of 100 bins; pairs below this many are no candidates.
-LEAST_AGREEING = 58
+#: Bins of the fine sketches for pairwise comparison, of which the low byte is kept. How far below the
+#: threshold the share of agreeing bins may lie: five standard deviations, for the first 128 bins and for all.
+FINE_BINS, FIRST_BINS = 1024, 128
+SLACK = {FIRST_BINS: 0.18, FINE_BINS: 0.063}
 #: Documents of a bucket that meet in one task.
 BUCKET_BLOCK = 2_000
+#: Members of a bucket's main component that the rest is compared with before all pairs are, and how often.
+HELPERS, HELPER_TURNS = 4, 2
 
 
 def shingle_sets(texts: list[bytes], hashed: SegmentHash, width: int = 2) -> tuple[np.ndarray, np.ndarray]:
@@ -130,17 +135,31 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
                                          ["a", "b"])
 
 
-def _similar_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+def _fine_sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    hashed = SegmentHash()
+    for batch in batches:
+        texts = [t.encode() for t in batch.column(1).to_pylist()]
+        for a, b in text_blocks(np.fromiter(map(len, texts), np.int64, len(texts))):
+            for c in range(a, b, 256):
+                d = min(b, c + 256)
+                s = sketches(*shingle_sets(texts[c:d], hashed, width), d - c, FINE_BINS).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[c:d], pa.array([x.tobytes() for x in s], pa.binary())], ["doc_id", "fine"])
+
+
+def _similar_pairs(rows: pd.DataFrame, share: float) -> pd.DataFrame:
     """Pairs of different components in a block of a bucket whose sketches agree well enough."""
-    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint32).reshape(len(rows), -1)
+    sketch = np.frombuffer(b"".join(rows["fine"]), np.uint8).reshape(len(rows), -1)
+    start = np.ascontiguousarray(sketch[:, :FIRST_BINS])
     ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
     left, right = np.flatnonzero(rows["asks"].to_numpy()), np.flatnonzero(~rows["asks"].to_numpy())
-    found = []
+    found = [np.zeros((0, 2), np.int64)]
     for i in left.tolist():
-        other = right[component[right] != component[i]]
-        near = other[(sketch[other] == sketch[i]).sum(1) >= LEAST_AGREEING]
+        near = right[component[right] != component[i]]
+        for part, bins in ((start, FIRST_BINS), (sketch, FINE_BINS)):
+            near = near[(part[near] == part[i]).sum(1) >= bins * (share - SLACK[bins])]
         found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])], 1))
-    both = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+    both = np.unique(np.concatenate(found), axis=0)
     return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
 
@@ -169,16 +188,33 @@ def duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) -> Data
 
     stars = stored(confirmed(buckets.where("leader < doc_id").select(F.col("leader").alias("a"),
                                                                      F.col("doc_id").alias("b")).distinct()), "links")
-    groups = connected_components(stars)
-    placed = (buckets.join(groups.toDF("doc_id", "component"), "doc_id", "left")
-              .join(groups.toDF("leader", "leading"), "leader", "left")
-              .select("bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
-                      F.coalesce("leading", "leader").alias("leading")))
+
+    def placed_by(links: DataFrame) -> DataFrame:
+        """Every bucket's documents with their component and that of the bucket's first document."""
+        groups = connected_components(links)
+        return stored(buckets.join(groups.toDF("doc_id", "component"), "doc_id", "left")
+                      .join(groups.toDF("leader", "leading"), "leader", "left")
+                      .select("bucket", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"),
+                              F.coalesce("leading", "leader").alias("leading")), "placed")
+
+    for turn in range(HELPER_TURNS):
+        placed = placed_by(stars)
+        order = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(turn * HELPERS + i))) for i in range(HELPERS)]
+        helpers = placed.where("component = leading").groupBy("bucket").agg(
+            F.array_distinct(F.array(*order)).alias("helpers"))
+        asked = placed.where("component <> leading").join(helpers, "bucket").select(
+            "doc_id", F.explode("helpers").alias("helper"))
+        pairs = asked.select(F.least("doc_id", "helper").alias("a"), F.greatest("doc_id", "helper").alias("b"))
+        stars = stored(confirmed(pairs.distinct()).union(stars), "links")
+    placed = placed_by(stars)
     outside = placed.where("component <> leading")
     # Outsiders are compared with their whole bucket, block by block.
     open_ = outside.groupBy("bucket").agg(F.count("*").alias("n_out"))
-    cut = placed.join(open_, "bucket").join(firsts.select("doc_id", "sketch"), "doc_id").select(
-        "bucket", "doc_id", "component", "leading", "sketch",
+    met = stored(placed.join(open_, "bucket"), "open")
+    fine = texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
+        lambda it: _fine_sketches(it, width), "doc_id long, fine binary")
+    cut = met.join(stored(fine, "fine"), "doc_id").select(
+        "bucket", "doc_id", "component", "leading", "fine",
         F.ceil(F.col("n") / BUCKET_BLOCK).alias("parts"), F.ceil(F.col("n_out") / BUCKET_BLOCK).alias("out_parts"))
     key = F.xxhash64("doc_id")
 
@@ -186,11 +222,12 @@ def duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) -> Data
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
     every = cut.select("bucket", F.pmod(key, "parts").alias("part"), spread("out_parts").alias("out_part"),
-                       "doc_id", "component", "sketch", F.lit(False).alias("asks"))
+                       "doc_id", "component", "fine", F.lit(False).alias("asks"))
     asking = cut.where("component <> leading").select(
         "bucket", spread("parts").alias("part"), F.pmod(key, "out_parts").alias("out_part"), "doc_id", "component",
-        "sketch", F.lit(True).alias("asks"))
-    rest = every.union(asking).groupBy("bucket", "part", "out_part").applyInPandas(_similar_pairs, "a long, b long")
+        "fine", F.lit(True).alias("asks"))
+    rest = every.union(asking).groupBy("bucket", "part", "out_part").applyInPandas(
+        lambda block: _similar_pairs(block, percent / 100), "a long, b long")
     links = stored(confirmed(stored(rest.distinct(), "pairs")).union(stars), "links")
     final = connected_components(links)
     by_set = (firsts.select("set_key", F.col("doc_id").alias("first"))
