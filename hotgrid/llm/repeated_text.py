@@ -33,7 +33,7 @@ ship_by_value(__name__)
 LENGTH, ANCHOR = 50, 20
 SPAN = LENGTH - ANCHOR + 1
 #: Bytes of documents per shard of anchors, and bytes of snippets in one suffix array.
-SHARD_BYTES, BLOCK_BYTES = 64 << 20, 4 << 20
+SHARD_BYTES, BLOCK_BYTES = 32 << 20, 16 << 20
 #: Bits of the filter that spares documents without shared anchors a shuffle.
 FILTER_BITS = 1 << 23
 _U = np.uint64
@@ -241,28 +241,28 @@ def common_prefixes(data: np.ndarray, starts: np.ndarray, order: np.ndarray, len
     return np.r_[0, shared[order[1:]]]
 
 
-def first_holders(contents: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def first_holders(contents: np.ndarray, sizes: np.ndarray, firsts: np.ndarray,
+                  block: int = BLOCK_BYTES) -> np.ndarray:
     """For each passage of the joined snippets, in order, the least document that holds it."""
     passages = sizes - LENGTH + 1
     begin = np.cumsum(sizes) - sizes
     edge = np.r_[0, np.cumsum(passages)]
     sorted_blocks = []
-    for a, b in text_blocks(sizes, BLOCK_BYTES):
+    blocks = list(text_blocks(sizes, block))
+    for a, b in blocks:
         data = contents[begin[a]:begin[b - 1] + sizes[b - 1]]
         starts = gather_runs(begin[a:b] - begin[a], passages[a:b])
         order = suffix_order(data, starts)
         group = np.cumsum(common_prefixes(data, starts, order) < LENGTH) - 1
         head = np.flatnonzero(np.r_[True, np.diff(group) != 0])
         least = np.minimum.reduceat(np.repeat(firsts[a:b], passages[a:b])[order], head)
-        text = data[starts[order[head]][:, None] + np.arange(LENGTH)]
-        sorted_blocks.append((edge[a] + order, group, np.ascontiguousarray(text).view(f"V{LENGTH}").ravel(), least))
+        text = _searchable(data, starts[order[head]]) if len(blocks) > 1 else None
+        sorted_blocks.append((edge[a] + order, group, text, least))
     out = np.empty(edge[-1], np.int64)
     for i, (_, _, text, least) in enumerate(sorted_blocks):
         for _, _, other, others_least in sorted_blocks[:i]:
-            # The strings' byte order makes 'S' comparison, and so binary search, possible; a last byte 1 keeps zeros.
-            mine, theirs = _searchable(text), _searchable(other)
-            at = np.minimum(np.searchsorted(theirs, mine), len(theirs) - 1)
-            hit = theirs[at] == mine
+            at = np.minimum(np.searchsorted(other, text), len(other) - 1)
+            hit = other[at] == text
             both = np.minimum(least[hit], others_least[at[hit]])
             least[hit] = both
             others_least[at[hit]] = both
@@ -271,9 +271,11 @@ def first_holders(contents: np.ndarray, sizes: np.ndarray, firsts: np.ndarray) -
     return out
 
 
-def _searchable(text: np.ndarray) -> np.ndarray:
-    rows = text.view(np.uint8).reshape(len(text), LENGTH)
-    return np.ascontiguousarray(np.c_[rows, np.ones(len(rows), np.uint8)]).view(f"S{LENGTH + 1}").ravel()
+def _searchable(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The passages at `starts` as strings for binary search; a last byte 1 keeps zeros at their ends."""
+    out = np.ones((len(starts), LENGTH + 1), np.uint8)
+    out[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[starts]
+    return out.view(f"S{LENGTH + 1}").ravel()
 
 
 def _sort_shard(rows: pa.Table) -> pa.Table:

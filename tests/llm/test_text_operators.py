@@ -196,3 +196,20 @@ def test_packing_keeps_every_token(spark):
         assert (s["sequence_start"] == s["n_tokens"].cumsum() - s["n_tokens"]).all()
         assert s["n_tokens"].sum() <= s["sequence_size"].iloc[0]
     assert packing.pack(spark.createDataFrame([], "doc_id long, n_tokens long")).count() == 0
+
+
+def test_suffix_arrays_of_several_blocks_agree():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    parts = [rng.integers(0, 2, int(rng.integers(50, 80))).astype(np.uint8) * 255 for _ in range(60)]
+    parts += [parts[i][:int(rng.integers(50, len(parts[i]) + 1))] for i in range(40)] + [np.zeros(70, np.uint8)] * 2
+    sizes = np.array([len(p) for p in parts])
+    firsts = rng.permutation(len(parts)).astype(np.int64)
+    least: dict[bytes, int] = {}
+    passages = [(p[s:s + 50].tobytes(), f) for p, f in zip(parts, firsts.tolist()) for s in range(len(p) - 49)]
+    for text, first in passages:
+        least[text] = min(first, least.get(text, first))
+    for block in (1 << 20, 500):
+        got = repeated_text.first_holders(np.concatenate(parts), sizes, firsts, block)
+        assert got.tolist() == [least[text] for text, _ in passages]
