@@ -156,36 +156,38 @@ def tile_height_m(name) -> Column:
     return F.when(lvl >= 0, _by_level(lvl, HEIGHT_KM)).cast("int")
 
 
-def _has(ch: Column, chars: str) -> Column:
-    return F.when(ch.isin(*chars), F.lit(1)).otherwise(F.lit(0))
+#: For each character of a name from the third on: the cells its parent is cut into, in order of their
+#: names (columns from west to east, in each the southern cell first), and a cell's width and height in km.
+CELLS = {3: ("1234", 96, 48), 4: ("1234", 48, 24), 5: ("1234", 24, 12), 6: ("ABCDEFGH", 6, 6), 7: ("1234", 3, 3)}
+
+
+def _corner_offset_km(name: Column, axis: int) -> Column:
+    """How far the sheet's south-west corner lies east (axis 0) or north (axis 1) of its level-0 sheet's."""
+    total, parent_width = F.lit(0), WIDTH_KM[0]
+    for place, (cells, *size) in CELLS.items():
+        ch = F.substring(name, place, 1)
+        number = F.instr(F.lit(cells), ch) - 1
+        step = F.floor(number / 2) if axis == 0 else number % 2
+        # Two cells to a column; R is the eastern half of the parent.
+        half = parent_width // 2 if axis == 0 else 0
+        total = total + F.when(ch == "", 0).when(ch == "R", half).when(number >= 0, step * size[axis]).otherwise(0)
+        parent_width = size[0]
+    return total
 
 
 def tile_sw_x(name) -> Column:
     """Easting of the sheet's south-west corner; null for a malformed name."""
     n = _col(name)
-    c = [F.substring(n, k, 1) for k in range(1, 8)]
-    column = F.when(is_valid_name(n), c[1]).cast("int")
-    x = (
-        F.lit(ORIGIN_X) + F.lit(192000) * column
-        + F.lit(96000) * _has(c[2], "34R") + F.lit(48000) * _has(c[3], "34R")
-        + F.lit(24000) * _has(c[4], "34R")
-        + F.lit(6000) * _has(c[5], "CD") + F.lit(12000) * _has(c[5], "EFR")
-        + F.lit(18000) * _has(c[5], "GH") + F.lit(3000) * _has(c[6], "34")
-    )
+    column = F.when(is_valid_name(n), F.substring(n, 2, 1)).cast("int")
+    x = F.lit(ORIGIN_X) + (column * WIDTH_KM[0] + _corner_offset_km(n, 0)) * 1000
     return F.when(is_valid_name(n), x.cast("double"))
 
 
 def tile_sw_y(name) -> Column:
     """Northing of the sheet's south-west corner; null for a malformed name."""
     n = _col(name)
-    c = [F.substring(n, k, 1) for k in range(1, 8)]
-    row = F.instr(F.lit(ROW_LETTERS), c[0]) - 1
-    y = (
-        F.lit(ORIGIN_Y) + F.lit(96000) * row
-        + F.lit(48000) * _has(c[2], "24") + F.lit(24000) * _has(c[3], "24")
-        + F.lit(12000) * _has(c[4], "24")
-        + F.lit(6000) * _has(c[5], "BDFH") + F.lit(3000) * _has(c[6], "24")
-    )
+    row = F.instr(F.lit(ROW_LETTERS), F.substring(n, 1, 1)) - 1
+    y = F.lit(ORIGIN_Y) + (row * HEIGHT_KM[0] + _corner_offset_km(n, 1)) * 1000
     return F.when(is_valid_name(n), y.cast("double"))
 
 

@@ -462,8 +462,7 @@ class Lloyd:
         (relative to max(1, |coordinate|)) and, with `reseed`, none is empty.
         The returned centres are those of the last assignment pass, so each is
         the mean of its cell up to `tol`, and the costs belong to them.
-        Models still moving after `max_iter` passes are returned with
-        converged=False.
+        Raises RuntimeError if a model still moves after `max_iter` passes.
         """
         cur = {k: np.asarray(v, dtype=np.float64).reshape(-1, self.dim) for k, v in init.items()}
         target = dict(target_k) if target_k else {k: len(v) for k, v in cur.items()}
@@ -498,7 +497,7 @@ class Lloyd:
                 if stable and (missing <= 0 or key in exhausted):
                     done[key] = ModelFit(cen, st.counts, st.sse, iters[key], True)
                 elif iters[key] >= max_iter:
-                    done[key] = ModelFit(cen, st.counts, st.sse, iters[key], False)
+                    raise RuntimeError(f"model {key} still moved after {max_iter} passes")
                 else:
                     nxt[key] = kept
                     if missing > 0 and key not in exhausted:
@@ -667,14 +666,3 @@ def fit_kmeans_by_group(spark: SparkSession, points: DataFrame, features: list[s
                  for g in gids}
         fits = engine.fit(start, target_k={(g, 0): k for g in gids}, max_iter=max_iter, tol=tol)
         return {engine.group_values[g]: fits[(g, 0)] for g in gids if (g, 0) in fits}
-
-
-def centres_frame(spark: SparkSession, fit: ModelFit, columns: list[str]) -> DataFrame:
-    """A model's centres as rows (cluster, *columns), in cluster order."""
-    schema = T.StructType(
-        [T.StructField("cluster", T.IntegerType(), False)]
-        + [T.StructField(c, T.DoubleType()) for c in columns]
-    )
-    rows = [(i, *[float(v) for v in c]) for i, c in enumerate(fit.centres)]
-    return spark.createDataFrame(rows, schema)
-

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hotgrid.functions.projection import add_lonlat, lonlat_select_sql
 from hotgrid.session import scratch_path
@@ -18,15 +19,29 @@ from hotgrid.sources import accident_files as af
 from hotgrid.sources import point_files as pf
 from hotgrid.sources import tables as tb
 
+#: Lines of one file that go to one part file.
+LINES_PER_PART = 5_000_000
+
 ACCIDENT_COLUMNS = ["file_name", "line_no", "accident_id", "vkpv", "x", "y", "municipality", "occurred_date"]
 
 
 def write_by_file(df: DataFrame, path: str) -> None:
     """Write rows partitioned by file_name, replacing only the files present in `df`."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition("file_name", F.floor(F.col("line_no") / LINES_PER_PART)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("file_name").parquet(path))
 
 
+def replace_files(df: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Write `df` partitioned by file_name and read it back; all of `files` lose their earlier rows.
+
+    A file without rows gets one without line number, so that its partition is
+    replaced too; reading leaves these out.
+    """
+    write_by_file(df.unionByName(files.select("file_name").distinct(), allowMissingColumns=True), path)
+    schema = StructType([StructField(f.name, f.dataType) for f in df.schema])
+    return df.sparkSession.read.schema(schema).parquet(path).where("line_no IS NOT NULL").select(*df.columns)
+
+
 def load_accident_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse accident lines; write `accidents` and `quarantine` tables under `out_dir`.
 
@@ -34,14 +49,11 @@ def load_accident_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Data
     """
     classified = af.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_by_file(af.typed_rows(classified), f"{out_dir}/accidents")
-        write_by_file(af.rejected_lines(classified), f"{out_dir}/quarantine")
+        acc = replace_files(af.typed_rows(classified), lines, f"{out_dir}/accidents")
+        rej = replace_files(af.rejected_lines(classified), lines, f"{out_dir}/quarantine")
     finally:
         classified.unpersist()
-    spark = lines.sparkSession
-    acc = spark.read.parquet(f"{out_dir}/accidents").select(*ACCIDENT_COLUMNS)
-    rej = spark.read.parquet(f"{out_dir}/quarantine").select("file_name", "line_no", "line", "reason")
-    return acc, rej
+    return acc.select(*ACCIDENT_COLUMNS), rej.select("file_name", "line_no", "line", "reason")
 
 
 def load_accident_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,15 +117,14 @@ def export_lonlat_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, Data
     rows = lonlat_rows(pf.kept_points(classified))
     out = rows.select("file_name", "line_no", F.col("longitude").alias("LONGITUDE"),
                       F.col("latitude").alias("LATITUDE"), F.col("label").alias("LABEL"))
-    write_by_file(rows, f"{out_dir}/rows")
+    kept = replace_files(rows, lines, f"{out_dir}/rows")
     (out.sortWithinPartitions("file_name", "line_no").drop("line_no")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .option("header", "true").partitionBy("file_name").csv(f"{out_dir}/lonlat"))
-    write_by_file(pf.rejects(lines, classified), f"{out_dir}/rejects")
+    rejected = replace_files(pf.rejects(lines, classified), lines, f"{out_dir}/rejects")
     classified.unpersist()
-    spark = lines.sparkSession
-    return (spark.read.parquet(f"{out_dir}/rows").select("file_name", "line_no", "longitude", "latitude", "label"),
-            spark.read.parquet(f"{out_dir}/rejects").select("file_name", "line_no", "line", "reason"))
+    return (kept.select("file_name", "line_no", "longitude", "latitude", "label"),
+            rejected.select("file_name", "line_no", "line", "reason"))
 
 
 def export_lonlat_csv(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

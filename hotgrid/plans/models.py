@@ -66,6 +66,22 @@ def assign_nearest_hotspot(spark: SparkSession, tables_dir: str, model_id: int =
     return out.select("accident_id", "recorded_at", "cluster", "distance")
 
 
+def hotspot_severity_profile(spark: SparkSession, tables_dir: str, model_id: int = 1) -> DataFrame:
+    """Per hotspot of a 2-D model: accident rows by severity, and the killed and injured in all."""
+    models = _models(spark, tables_dir)
+    pts = tb.spatial_points(tb.accidents(spark, tables_dir, "severity", "killed", "injured", "x", "y"),
+                            "severity", "killed", "injured")
+    severity, one = F.coalesce("severity", F.lit("")), F.lit(1)
+    classes = {"damage_rows": "omaisuusvahinko", "injury_rows": "loukkaantuminen", "fatal_rows": "kuolema"}
+    counts = with_nearest(pts, models, model_id, SPATIAL).groupBy("cluster").agg(
+        F.count(one).alias("points"), *(F.count(F.when(severity == v, one)).alias(c) for c, v in classes.items()),
+        F.count(F.when(~severity.isin(*classes.values()), one)).alias("other_rows"),
+        F.sum("killed").alias("killed"), F.sum("injured").alias("injured"))
+    # Hotspots without accidents are listed too.
+    every = models.where(F.col("model_id") == model_id).select(F.col("cluster").cast("int").alias("cluster"))
+    return every.join(counts.withColumn("cluster", F.col("cluster").cast("int")), "cluster", "left").na.fill(0)
+
+
 def hotspot_cell_weekday(spark: SparkSession, tables_dir: str, model_id: int = 2) -> DataFrame:
     """Accidents per (hotspot of a 4-D model, weekday number)."""
     acc = tb.accidents(spark, tables_dir, "x", "y", "vkpv")
@@ -146,7 +162,7 @@ def hotspots_refit_from_model(spark: SparkSession, tables_dir: str, model_id: in
                 break
             prev, cur = cur, cur + moved
         else:
-            final, counts = cur, st.counts
+            raise RuntimeError(f"points still changed their centre after {max_iter} passes")
     rows = [(int(c), float(p[0]), float(p[1]), int(n)) for c, p, n in zip(ids, final, counts)]
     return spark.createDataFrame(rows, "cluster int, x double, y double, points bigint")
 
@@ -232,17 +248,6 @@ def centres_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return rows
 
 
-def model_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("model_id", T.IntegerType()),
-        T.StructField("cluster", T.IntegerType()),
-        T.StructField("x", T.DoubleType()),
-        T.StructField("y", T.DoubleType()),
-        T.StructField("wx", T.DoubleType()),
-        T.StructField("wy", T.DoubleType()),
-    ])
-
-
 # ----------------------------------------------------------------------------- reference SQL
 # DuckDB SQL over the tables as views under their own names; the tests compare
 # each job with the rows these statements return. Nearest centres are found by
@@ -355,3 +360,17 @@ SELECT m.model_id, m.cluster, m.x, m.y, CASE WHEN d.w4 THEN {_DOW} END AS dow
 FROM (SELECT DISTINCT * FROM hotspot_models) m
 JOIN (SELECT model_id, count(wx) > 0 AS w4 FROM hotspot_models GROUP BY model_id) d ON d.model_id = m.model_id
 """
+
+HOTSPOT_SEVERITY_PROFILE_SQL = """
+WITH m AS (SELECT cluster, x, y FROM hotspot_models WHERE model_id = 1),
+p AS (SELECT row_number() OVER () AS id, x, y, severity, killed, injured FROM accidents
+      WHERE x IS NOT NULL AND y IS NOT NULL),
+n AS (SELECT p.id, arg_min(m.cluster, ((p.x - m.x) ** 2 + (p.y - m.y) ** 2, m.cluster)) AS cluster FROM p, m GROUP BY p.id)
+SELECT m.cluster, count(p.id) AS points,
+  count(*) FILTER (WHERE severity = 'omaisuusvahinko') AS damage_rows,
+  count(*) FILTER (WHERE severity = 'loukkaantuminen') AS injury_rows,
+  count(*) FILTER (WHERE severity = 'kuolema') AS fatal_rows,
+  count(p.id) - count(*) FILTER (WHERE severity IN ('omaisuusvahinko', 'loukkaantuminen', 'kuolema')) AS other_rows,
+  coalesce(sum(killed), 0) AS killed, coalesce(sum(injured), 0) AS injured
+FROM m LEFT JOIN n ON n.cluster = m.cluster LEFT JOIN p ON p.id = n.id GROUP BY m.cluster
+"""

@@ -37,10 +37,25 @@ def _tiled(spark: SparkSession, tables_dir: str, level: int, *keep: str) -> Data
 def tiles_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct level-9 sheets with accidents, the first report in each and the row count."""
     t = _tiled(spark, tables_dir, 9, "accident_id", "recorded_at")
-    first = F.min(F.struct("recorded_at", "accident_id")).alias("f")
-    return t.groupBy("tile").agg(first, F.count(F.lit(1)).alias("rows")).select(
-        "tile", F.col("f.recorded_at").alias("first_recorded_at"),
-        F.col("f.accident_id").alias("first_accident_id"), "rows")
+    # Counts and earliest times of all sheets (133,120 at most) aggregate without a sort; then one id is looked up.
+    times = t.groupBy("tile").agg(F.min("recorded_at").alias("recorded_at"), F.count(F.lit(1)).alias("rows"))
+    first = t.join(F.broadcast(times), ["tile", "recorded_at"]).groupBy("tile").agg(
+        F.min("recorded_at").alias("first_recorded_at"), F.min("accident_id").alias("first_accident_id"),
+        F.min("rows").alias("rows"))
+    return first
+
+
+def tiles_covered_at_level(spark: SparkSession, tables_dir: str, levels: tuple[int, ...] = tuple(range(10))) -> DataFrame:
+    """Distinct sheets with accidents at the chosen levels, numbered in the order in which they were first touched.
+
+    The coarser levels follow from the level-9 sheets, so the table is not read again for them.
+    """
+    name = F.explode(F.array(*(F.struct(F.lit(lv).alias("level"), tl.shorten_name("tile", lv).alias("name"))
+                               for lv in levels))).alias("l")
+    first = (tiles_covered(spark, tables_dir).select(name, F.struct("first_recorded_at", "first_accident_id").alias("f"))
+             .groupBy(F.col("l.level").alias("level"), F.col("l.name").alias("tile")).agg(F.min("f").alias("f")))
+    order = Window.partitionBy("level").orderBy("f")
+    return first.select("level", "tile", F.row_number().over(order).cast("long").alias("seen"))
 
 
 def accidents_per_tile(spark: SparkSession, tables_dir: str, level: int = 9) -> DataFrame:
@@ -279,17 +294,23 @@ SELECT municipality, count(*) AS rows, count(DISTINCT tile9) AS tiles FROM ({TIL
 """
 
 # Level, south-west corner and size of every valid requested sheet.
+def _offset_sql(axis: int) -> str:
+    """SQL for the kilometres between a sheet's south-west corner and that of its level-0 sheet."""
+    terms, width = [], tl.WIDTH_KM[0]
+    for place, (cells, *size) in tl.CELLS.items():
+        ch = f"substr(tile, {place}, 1)"
+        number = f"(instr('{cells}', {ch}) - 1)"
+        step = f"{number} // 2" if axis == 0 else f"{number} % 2"
+        terms.append(f"CASE {ch} WHEN '' THEN 0 WHEN 'L' THEN 0 WHEN 'R' THEN {width // 2 if axis == 0 else 0} "
+                     f"ELSE {size[axis]} * ({step}) END")
+        width = size[0]
+    return " + ".join(terms)
+
+
 SHEET_GEOMETRY_SQL = f"""
 SELECT ref_id, anchor, lv,
-  -460000 + 192000 * CAST(substr(tile, 2, 1) AS INTEGER)
-    + 96000 * (substr(tile, 3, 1) IN ('3', '4', 'R'))::INTEGER + 48000 * (substr(tile, 4, 1) IN ('3', '4', 'R'))::INTEGER
-    + 24000 * (substr(tile, 5, 1) IN ('3', '4', 'R'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('C', 'D'))::INTEGER
-    + 12000 * (substr(tile, 6, 1) IN ('E', 'F', 'R'))::INTEGER + 18000 * (substr(tile, 6, 1) IN ('G', 'H'))::INTEGER
-    + 3000 * (substr(tile, 7, 1) IN ('3', '4'))::INTEGER AS x0,
-  6570000 + 96000 * (instr('KLMNPQRSTUVWX', substr(tile, 1, 1)) - 1)
-    + 48000 * (substr(tile, 3, 1) IN ('2', '4'))::INTEGER + 24000 * (substr(tile, 4, 1) IN ('2', '4'))::INTEGER
-    + 12000 * (substr(tile, 5, 1) IN ('2', '4'))::INTEGER + 6000 * (substr(tile, 6, 1) IN ('B', 'D', 'F', 'H'))::INTEGER
-    + 3000 * (substr(tile, 7, 1) IN ('2', '4'))::INTEGER AS y0,
+  -460000 + 1000 * (192 * CAST(substr(tile, 2, 1) AS INTEGER) + {_offset_sql(0)}) AS x0,
+  6570000 + 1000 * (96 * (instr('KLMNPQRSTUVWX', substr(tile, 1, 1)) - 1) + {_offset_sql(1)}) AS y0,
   [192, 96, 96, 48, 48, 24, 24, 12, 6, 3][lv + 1] * 1000 AS w,
   [96, 96, 48, 48, 24, 24, 12, 12, 6, 3][lv + 1] * 1000 AS h
 FROM (SELECT ref_id, tile, anchor, {LEVEL_SQL} AS lv FROM sheet_refs)
@@ -318,3 +339,16 @@ SHEET_BOUNDS_LONLAT_SQL = (
         x="x1", y="y1", lon="lon_ne", lat="lat_ne")
     + ")"
 )
+
+TILES_COVERED_AT_LEVEL_SQL = f"""
+WITH t AS (SELECT accident_id, recorded_at, tile FROM ({TILE_POINTS_SQL}) WHERE tile IS NOT NULL),
+s AS (SELECT lv AS level, recorded_at, accident_id,
+        CASE WHEN lv = 9 THEN tile WHEN lv % 2 = 0 THEN substr(tile, 1, CAST(2 + lv // 2 AS INTEGER))
+          ELSE substr(tile, 1, CAST(2 + lv // 2 AS INTEGER))
+            || CASE WHEN substr(tile, CAST(3 + lv // 2 AS INTEGER), 1) IN ('1', '2', 'A', 'B', 'C', 'D') THEN 'L' ELSE 'R' END
+        END AS tile
+      FROM t, (SELECT unnest(range(10)) AS lv))
+SELECT CAST(level AS INTEGER) AS level, tile,
+  row_number() OVER (PARTITION BY level ORDER BY min((recorded_at, accident_id))) AS seen
+FROM s GROUP BY level, tile
+"""

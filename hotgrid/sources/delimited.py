@@ -3,45 +3,62 @@
 Files that share a header can be read in one scan. Deliveries often name
 their columns differently, so ``read_delimited_files`` reads each file with
 its own header and unions the results by column name; columns missing from a
-file are null. Column names are trimmed; the schema is inferred from the
-data unless one is given (inference costs an extra pass over each file).
+file are null. Column names are trimmed; types are inferred from the data
+unless a schema is given (inference costs an extra pass over each file). A
+column whose type differs between files gets the one that holds all its values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, NumericType, StringType, StructField, StructType
 
 
 def read_delimited(spark: SparkSession, path: str | list[str], sep: str = ";",
-                   schema: StructType | str | None = None, encoding: str = "UTF-8") -> DataFrame:
+                   schema: StructType | str | None = None, encoding: str = "UTF-8",
+                   multi_line: bool = True) -> DataFrame:
     """One delimited file (or files with the same header) as a DataFrame.
 
-    Quoted fields may hold the separator, doubled quotes and line breaks.
+    Quoted fields may hold the separator, doubled quotes and, with `multi_line`,
+    line breaks. Without it, large files are read in parts.
     """
     r = (spark.read.option("sep", sep).option("header", True).option("quote", '"').option("escape", '"')
-         .option("multiLine", True).option("encoding", encoding).option("mode", "PERMISSIVE"))
+         .option("multiLine", multi_line).option("encoding", encoding).option("mode", "PERMISSIVE"))
     r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
     df = r.csv(path)
     return df.select(*[F.col(f"`{c}`").alias(c.strip()) for c in df.columns])
 
 
+def common_type(a: DataType, b: DataType) -> DataType:
+    """The type that holds the values of both as written: long or double for numbers, else text."""
+    if a == b:
+        return a
+    if isinstance(a, NumericType) and isinstance(b, NumericType):
+        return DoubleType() if DoubleType() in (a, b) else LongType()
+    return StringType()
+
+
 def read_delimited_files(spark: SparkSession, paths: Iterable[str], sep: str = ";",
-                         with_file_name: bool = True) -> DataFrame:
+                         with_file_name: bool = True, multi_line: bool = True) -> DataFrame:
     """Files with their own headers, unioned by column name (missing columns null).
 
-    The union is built from the caller's list of files; each file is a
-    separate scan, so the files may differ in column order and set.
+    Each file may have its own columns and order; a column that is text in one
+    file is text in all.
     """
-    out = None
-    for p in paths:
-        df = read_delimited(spark, p, sep=sep)
-        if with_file_name:
-            df = df.withColumn("source_path", F.col("_metadata.file_path"))
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
-    if out is None:
+    found = [(p, read_delimited(spark, p, sep=sep, multi_line=multi_line)) for p in paths]
+    if not found:
         raise ValueError("no files given")
-    return out
+    types: dict[str, DataType] = {}
+    for _, df in found:
+        for f in df.schema:
+            types[f.name] = common_type(types.get(f.name, f.dataType), f.dataType)
+    parts = []
+    for p, df in found:
+        settled = StructType([StructField(f.name, types[f.name]) for f in df.schema])
+        df = read_delimited(spark, p, sep=sep, schema=settled, multi_line=multi_line)
+        parts.append(df.withColumn("source_path", F.col("_metadata.file_path")) if with_file_name else df)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -20,3 +20,12 @@ def test_files_with_different_headers_union_by_name(spark, scratch):
     assert rows == [(1, 353000, 6672000, "kaide; sumu"), (2, 353001, 6672001, "rivi\nkaksi"),
                     (3, 400000, 7000000, None)]
     assert {r.source_path.rsplit("/", 1)[-1] for r in df.collect()} == {"a.csv", "b.csv"}
+
+
+def test_numbers_in_one_file_and_text_in_another_become_text(spark, scratch):
+    # Made-up files whose columns differ in type.
+    for name, body in (("a", "id;code;n\n1;007;5\n"), ("b", "id;code;n\n2;x7;2.5\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    df = read_delimited_files(spark, [os.path.join(scratch, f"{n}.csv") for n in "ab"])
+    assert sorted((r.id, r.code, r.n) for r in df.collect()) == [(1, "007", 5.0), (2, "x7", 2.5)]

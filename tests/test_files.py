@@ -190,3 +190,28 @@ def test_point_files_match_rules_on_odd_tables(spark, odd, scratch):
     csv = spark.read.option("header", True).csv(f"{scratch}/lonlat")
     assert csv.columns == ["LONGITUDE", "LATITUDE", "LABEL", "file_name"]
     assert csv.count() == len(kept)
+
+
+def _accident_lines(spark, name: str, *lines: str):
+    # Made-up deliveries.
+    return spark.createDataFrame([(name, i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no long, line string")
+
+
+def test_corrected_deliveries_replace_all_earlier_rows(spark, scratch):
+    head, good, short = "tunnus;pvm;Vkpv;X;Y", "1;1.2.2016;Maanantai;353000;6672000", "2;1.2.2016"
+
+    def load(*lines: str) -> tuple[int, int]:
+        acc, rej = files.load_accident_lines(_accident_lines(spark, "2016", *lines), scratch)
+        assert {r.file_name for r in acc.union(acc).select("file_name").collect()} <= {"2016"}
+        return acc.count(), rej.count()
+
+    assert load(head, good, short) == (1, 1)
+    assert load(head, good, good.replace("1;", "3;", 1)) == (2, 0)
+    accepted, rejected = load("something;else", good)
+    assert accepted == 0 and rejected > 0
+
+
+def test_point_export_without_rejects(spark, scratch):
+    lines = _accident_lines(spark, "7", "x,y,label", "353000,6672000,home")
+    rows, rejects = files.export_lonlat_lines(lines, scratch)
+    assert [(r.file_name, r.label) for r in rows.collect()] == [("7", "home")] and rejects.count() == 0

@@ -22,6 +22,7 @@ CASES = [
     (tiles.tile_points, tiles.TILE_POINTS_SQL),
     (tiles.accidents_per_tile, tiles.ACCIDENTS_PER_TILE_SQL),
     (tiles.tiles_covered, tiles.TILES_COVERED_SQL),
+    (tiles.tiles_covered_at_level, tiles.TILES_COVERED_AT_LEVEL_SQL),
     (tiles.tile_hierarchy_counts, tiles.TILE_HIERARCHY_COUNTS_SQL),
     (tiles.top_tiles, tiles.TOP_TILES_SQL),
     (tiles.accidents_in_sheet, tiles.ACCIDENTS_IN_SHEET_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
     (models.assign_nearest_hotspot, models.ASSIGN_NEAREST_HOTSPOT_SQL),
     (models.hotspot_cluster_stats, models.HOTSPOT_CLUSTER_STATS_SQL),
+    (models.hotspot_severity_profile, models.HOTSPOT_SEVERITY_PROFILE_SQL),
     (models.hotspot_cell_weekday, models.HOTSPOT_CELL_WEEKDAY_SQL),
     (models.clustering_cost, models.CLUSTERING_COST_SQL),
     (models.compare_hotspot_models, models.COMPARE_HOTSPOT_MODELS_SQL),
