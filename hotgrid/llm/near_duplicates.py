@@ -35,8 +35,8 @@ BANDS, BAND_ROWS = 25, 4
 BINS = BANDS * BAND_ROWS
 #: Bins of the fine sketches for pairwise comparison, of which the low byte is kept. How far below the
 #: threshold the share of agreeing bins may lie: five standard deviations, for the first 128 bins and for all.
-FINE_BINS, FIRST_BINS = 1024, 128
-SLACK = {FIRST_BINS: 0.18, FINE_BINS: 0.063}
+FINE_BINS, FIRST_BINS = 2048, 128
+SLACK = {FIRST_BINS: 0.18, FINE_BINS: 0.0445}
 #: Documents of a bucket that meet in one task.
 BUCKET_BLOCK = 2_000
 #: Members of a bucket's main component that the rest is compared with before all pairs are, and how often.
