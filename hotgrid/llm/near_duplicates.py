@@ -106,15 +106,20 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 ["doc_id", "n_shingles", "set_key", "sketch"])
 
 
+def band_buckets(sketch: list[bytes]) -> np.ndarray:
+    """The bucket of every band of each sketch, one row per sketch."""
+    s = np.frombuffer(b"".join(sketch), np.uint32).reshape(len(sketch), BANDS, BAND_ROWS)
+    h = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sketch), BANDS))
+    for i in range(BAND_ROWS):
+        h = mixed(h + s[:, :, i])
+    return h.view(np.int64)
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column(0).to_numpy()
-        s = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(len(ids), BANDS, BAND_ROWS)
-        h = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(ids), BANDS))
-        for i in range(BAND_ROWS):
-            h = mixed(h + s[:, :, i])
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, BANDS)), pa.array(h.ravel().view(np.int64))],
-                                         ["doc_id", "bucket"])
+        buckets = band_buckets(batch.column(1).to_pylist())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(buckets.ravel())], ["doc_id", "bucket"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -148,19 +153,27 @@ def _fine_sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 def _similar_pairs(rows: pd.DataFrame, share: float) -> pd.DataFrame:
-    """Pairs of different components in a block of a bucket whose sketches agree well enough."""
+    """Pairs of different components in a block of a bucket whose sketches agree well enough.
+
+    Documents that share several buckets are paired in the one with the least number,
+    and of two outsiders only the first asks, so every pair comes once.
+    """
     sketch = np.frombuffer(b"".join(rows["fine"]), np.uint8).reshape(len(rows), -1)
     start = np.ascontiguousarray(sketch[:, :FIRST_BINS])
+    buckets, bucket = band_buckets(rows["sketch"].tolist()), rows["bucket"].iloc[0]
     ids, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
-    left, right = np.flatnonzero(rows["asks"].to_numpy()), np.flatnonzero(~rows["asks"].to_numpy())
+    settled, asks = component == rows["leading"].to_numpy(), rows["asks"].to_numpy()
+    right = np.flatnonzero(~asks)
     found = [np.zeros((0, 2), np.int64)]
-    for i in left.tolist():
-        near = right[component[right] != component[i]]
-        for part, bins in ((start, FIRST_BINS), (sketch, FINE_BINS)):
-            near = near[(part[near] == part[i]).sum(1) >= bins * (share - SLACK[bins])]
+    for i in np.flatnonzero(asks).tolist():
+        near = right[(component[right] != component[i]) & (settled[right] | (ids[right] > ids[i]))]
+        near = near[(start[near] == start[i]).sum(1) >= FIRST_BINS * (share - SLACK[FIRST_BINS])]
+        earlier = (buckets[near] == buckets[i]) & (buckets[i] < bucket)
+        near = near[~earlier.any(1)]
+        near = near[(sketch[near] == sketch[i]).sum(1) >= FINE_BINS * (share - SLACK[FINE_BINS])]
         found.append(np.stack([np.minimum(ids[i], ids[near]), np.maximum(ids[i], ids[near])], 1))
-    both = np.unique(np.concatenate(found), axis=0)
-    return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
+    pairs = np.concatenate(found)
+    return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) -> DataFrame:
@@ -213,8 +226,9 @@ def duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) -> Data
     met = stored(placed.join(open_, "bucket"), "open")
     fine = texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
         lambda it: _fine_sketches(it, width), "doc_id long, fine binary")
-    cut = met.join(stored(fine, "fine"), "doc_id").select(
-        "bucket", "doc_id", "component", "leading", "fine",
+    described_fine = stored(fine.join(firsts.select("doc_id", "sketch"), "doc_id"), "fine")
+    cut = met.join(described_fine, "doc_id").select(
+        "bucket", "doc_id", "component", "leading", "sketch", "fine",
         F.ceil(F.col("n") / BUCKET_BLOCK).alias("parts"), F.ceil(F.col("n_out") / BUCKET_BLOCK).alias("out_parts"))
     key = F.xxhash64("doc_id")
 
@@ -222,13 +236,13 @@ def duplicate_groups(docs: DataFrame, width: int = 2, percent: int = 80) -> Data
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
     every = cut.select("bucket", F.pmod(key, "parts").alias("part"), spread("out_parts").alias("out_part"),
-                       "doc_id", "component", "fine", F.lit(False).alias("asks"))
+                       "doc_id", "component", "leading", "sketch", "fine", F.lit(False).alias("asks"))
     asking = cut.where("component <> leading").select(
         "bucket", spread("parts").alias("part"), F.pmod(key, "out_parts").alias("out_part"), "doc_id", "component",
-        "fine", F.lit(True).alias("asks"))
+        "leading", "sketch", "fine", F.lit(True).alias("asks"))
     rest = every.union(asking).groupBy("bucket", "part", "out_part").applyInPandas(
         lambda block: _similar_pairs(block, percent / 100), "a long, b long")
-    links = stored(confirmed(stored(rest.distinct(), "pairs")).union(stars), "links")
+    links = stored(confirmed(stored(rest, "pairs")).union(stars), "links")
     final = connected_components(links)
     by_set = (firsts.select("set_key", F.col("doc_id").alias("first"))
               .join(final.toDF("first", "component"), "first", "left")
