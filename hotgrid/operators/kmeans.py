@@ -23,7 +23,13 @@ points once per iteration, not 51 times; per-municipality models assign each
 point only among the centres of its own group, so a municipality holding a
 third of the rows is spread over all tasks like any other. Centres reach the
 executors as a broadcast variable whose size is bounded by the number of
-centres, which is checked.
+centres, which is checked; models beyond the bound take a further pass.
+
+Seeds come from all points (after Bahmani et al., "Scalable K-Means++", 2012):
+passes over the table draw candidates in proportion to their squared distance
+from those drawn before, one more pass replaces each by the mean and number of
+the points it owns, and only these few weighted means are reduced to k seeds on
+the driver. Their number depends on k, not on the size of the table.
 
 A cluster that loses all its points is re-seeded with the point farthest from
 its centre (a second, rarer pass), which strictly lowers the cost, so the
@@ -39,7 +45,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,10 +59,6 @@ MAX_BROADCAST_CENTRES = 2_000_000
 # Rows x centres evaluated per NumPy block (2 MiB of doubles): small enough to
 # stay in CPU cache, which more than doubles the speed of the distance kernel.
 BLOCK_CELLS = 1 << 18
-# Partial-sum rows (partitions x centres) up to which a pass collects the
-# partials directly instead of adding them up in a shuffle.
-DIRECT_COLLECT_ROWS = 1_000_000
-
 ModelKey = tuple[int, int]  # (group id, model id)
 
 
@@ -107,18 +109,13 @@ def _split_groups(gids: np.ndarray | None, n: int) -> Iterable[tuple[int, np.nda
             yield int(gids[idx[0]]), idx
 
 
-def _point_hash(points: np.ndarray, seed: int) -> np.ndarray:
-    """A deterministic 64-bit hash of each point's coordinates (splitmix64 mixing)."""
-    h = np.full(len(points), np.uint64(seed & 0xFFFFFFFFFFFFFFFF), dtype=np.uint64)
-    bits = np.ascontiguousarray(points, dtype=np.float64).view(np.uint64)
-    with np.errstate(over="ignore"):
-        for j in range(points.shape[1]):
-            z = h ^ bits[:, j]
-            z = z + np.uint64(0x9E3779B97F4A7C15)
-            z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-            z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-            h = z ^ (z >> np.uint64(31))
-    return h
+def _by_model(gid: np.ndarray, mid: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(group, model, row numbers) of the rows of each model."""
+    order = np.lexsort((mid, gid))
+    cuts = np.flatnonzero((np.diff(gid[order]) != 0) | (np.diff(mid[order]) != 0)) + 1
+    for at in np.split(order, cuts):
+        if len(at):
+            yield int(gid[at[0]]), int(mid[at[0]]), at
 
 
 # --------------------------------------------------------------------------- pass builders
@@ -209,12 +206,13 @@ def _top_distinct(pts: np.ndarray, d2: np.ndarray, m: int) -> tuple[np.ndarray,
     return pts[order], d2[order]
 
 
-def _far_fn(features: list[str], grouped: bool, bc):
+def _far_fn(features: list[str], grouped: bool, bc, draw: int | None):
     d = len(features)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         models = bc.value  # gid -> list of (mid, centres or None, how many points)
         best: dict[ModelKey, tuple[np.ndarray, np.ndarray]] = {}
+        rng = None if draw is None else np.random.default_rng((draw, TaskContext.get().partitionId()))
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -224,9 +222,12 @@ def _far_fn(features: list[str], grouped: bool, bc):
                 sub = pts if idx is None else pts[idx]
                 for mid, cen, need in models.get(gid, ()):
                     if cen is None or len(cen) == 0:
-                        d2 = np.full(len(sub), np.inf)
+                        d2 = np.full(len(sub), np.inf if rng is None else 1.0)
                     else:
                         _, d2 = nearest(sub, cen)
+                    if rng is not None:
+                        # The largest of weight / exponential variate are a weighted draw without replacement.
+                        d2 = d2 / np.maximum(rng.exponential(size=len(sub)), 1e-300)
                     cand_p, cand_d = _top_distinct(sub, d2, need)
                     old = best.get((gid, mid))
                     if old is not None:
@@ -248,39 +249,6 @@ def _far_fn(features: list[str], grouped: bool, bc):
     return run
 
 
-def _sample_fn(features: list[str], grouped: bool, seed: int, k_of):
-    d = len(features)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pts = pdf[features].to_numpy(dtype=np.float64)
-            gids = pdf["_gid"].to_numpy(dtype=np.int64) if grouped else None
-            for gid, idx in _split_groups(gids, len(pts)):
-                sub = pts if idx is None else pts[idx]
-                h = _point_hash(sub, seed)
-                old = best.get(gid)
-                if old is not None:
-                    sub = np.vstack([old[0], sub])
-                    h = np.concatenate([old[1], h])
-                _, first = np.unique(sub, axis=0, return_index=True)
-                sub, h = sub[first], h[first]
-                order = np.argsort(h, kind="stable")[: k_of(gid)]
-                best[gid] = (sub[order], h[order])
-        out = []
-        for gid, (p, h) in best.items():
-            cols = {"gid": np.full(len(p), gid, np.int32), "h": h.view(np.int64)}
-            for j in range(d):
-                cols[f"f{j}"] = p[:, j]
-            out.append(pd.DataFrame(cols))
-        if out:
-            yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
 # --------------------------------------------------------------------------- results
 
 @dataclass
@@ -316,7 +284,7 @@ class Lloyd:
     """
 
     def __init__(self, spark: SparkSession, points: DataFrame, features: list[str],
-                 group_col: str | None = None, max_groups: int = 100_000):
+                 group_col: str | None = None):
         self.spark = spark
         self.features = list(features)
         self.dim = len(self.features)
@@ -324,25 +292,17 @@ class Lloyd:
         self.group_values: list = [None]
         df = points
         if group_col is not None:
-            vals = [r[0] for r in df.select(group_col).distinct().limit(max_groups + 1).collect()]
-            if len(vals) > max_groups:
-                raise ValueError(f"more than max_groups={max_groups} groups")
-            vals.sort(key=lambda v: (v is None, v))
+            vals = sorted((r[0] for r in df.select(group_col).distinct().collect()), key=lambda v: (v is None, v))
             self.group_values = vals
-            ids = F.create_map(*[x for i, v in enumerate(vals) if v is not None
-                                 for x in (F.lit(v), F.lit(i))]) if any(v is not None for v in vals) else None
-            null_id = vals.index(None) if None in vals else -1
-            gid = F.when(F.col(group_col).isNull(), F.lit(null_id))
-            if ids is not None:
-                gid = gid.otherwise(F.element_at(ids, F.col(group_col)))
-            df = df.select(gid.cast("int").alias("_gid"), *self.features)
+            ids = spark.createDataFrame(
+                list(enumerate(vals)),
+                T.StructType([T.StructField("_gid", T.IntegerType()), T.StructField("_group", df.schema[group_col].dataType)]))
+            df = df.join(ids, F.col(group_col).eqNullSafe(F.col("_group"))).select("_gid", *self.features)
         else:
             df = df.select(*self.features)
         parallelism = spark.sparkContext.defaultParallelism
-        self.partitions = df.rdd.getNumPartitions()
-        if self.partitions < parallelism:
+        if df.rdd.getNumPartitions() < parallelism:
             df = df.repartition(parallelism)
-            self.partitions = parallelism
         self.points = df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
@@ -358,99 +318,88 @@ class Lloyd:
     def grouped(self) -> bool:
         return self.group_col is not None
 
-    def _broadcast(self, payload: dict):
-        total = sum(len(c[1]) for lst in payload.values() for c in lst if c[1] is not None)
-        if total > MAX_BROADCAST_CENTRES:
-            raise ValueError(f"{total} centres exceed the broadcast bound {MAX_BROADCAST_CENTRES}")
-        return self.spark.sparkContext.broadcast(payload)
+    def _passes(self, models: dict[ModelKey, tuple]) -> Iterator[dict[int, list]]:
+        """Models (centres first) by group, in lots whose centres stay within the broadcast bound."""
+        lot: dict[int, list] = {}
+        total = 0
+        for (gid, mid), (cen, *rest) in models.items():
+            size = 0 if cen is None else len(cen)
+            if size > MAX_BROADCAST_CENTRES:
+                raise ValueError(f"{size} centres exceed the broadcast bound {MAX_BROADCAST_CENTRES}")
+            if lot and total + size > MAX_BROADCAST_CENTRES:
+                yield lot
+                lot, total = {}, 0
+            lot.setdefault(gid, []).append((mid, cen, *rest))
+            total += size
+        if lot:
+            yield lot
 
     # -- passes ------------------------------------------------------------
 
     def stats(self, centres: dict[ModelKey, np.ndarray],
               previous: dict[ModelKey, np.ndarray] | None = None) -> dict[ModelKey, PassStats]:
         """One assignment pass: per model and cluster, count, offset sums and squared error."""
-        payload: dict[int, list] = {}
-        for (gid, mid), cen in centres.items():
-            prev = None if previous is None else previous.get((gid, mid))
-            payload.setdefault(gid, []).append((mid, np.asarray(cen, dtype=np.float64), prev))
-        bc = self._broadcast(payload)
-        try:
-            d = self.dim
-            partial = self.points.mapInPandas(_stats_fn(self.features, self.grouped, bc), _stats_schema(d))
-            n_centres = sum(len(c) for c in centres.values())
-            if self.partitions * n_centres <= DIRECT_COLLECT_ROWS:
-                # Few partials: one stage, summed on the driver (bounded by the check above).
-                rows = partial.collect()
-            else:
-                aggs = [F.sum("n").alias("n")] + [F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]
-                aggs += [F.sum("sse").alias("sse"), F.sum("changed").alias("changed")]
-                rows = partial.groupBy("gid", "mid", "cluster").agg(*aggs).collect()
-        finally:
-            bc.destroy()
-        out: dict[ModelKey, PassStats] = {}
-        for key, cen in centres.items():
-            k = len(cen)
-            out[key] = PassStats(np.zeros(k, np.int64), np.zeros((k, d)), np.zeros(k), np.zeros(k, np.int64))
-        for r in rows:
-            st = out.get((r["gid"], r["mid"]))
-            if st is None:
-                continue
-            c = r["cluster"]
-            st.counts[c] += r["n"]
-            st.offsets[c] += [r[f"s{j}"] for j in range(d)]
-            st.sse[c] += r["sse"]
-            st.changed[c] += r["changed"]
+        d = self.dim
+        out = {key: PassStats(np.zeros(len(c), np.int64), np.zeros((len(c), d)), np.zeros(len(c)),
+                              np.zeros(len(c), np.int64)) for key, c in centres.items()}
+        sums = ["n", *(f"s{j}" for j in range(d)), "sse", "changed"]
+        for lot in self._passes({key: (np.asarray(c, dtype=np.float64), (previous or {}).get(key))
+                                 for key, c in centres.items()}):
+            bc = self.spark.sparkContext.broadcast(lot)
+            try:
+                partial = self.points.mapInPandas(_stats_fn(self.features, self.grouped, bc), _stats_schema(d))
+                rows = partial.groupBy("gid", "mid", "cluster").agg(*(F.sum(c).alias(c) for c in sums)).toArrow()
+            finally:
+                bc.destroy()
+            col = {name: rows.column(name).to_numpy() for name in rows.column_names}
+            for gid, mid, at in _by_model(col["gid"], col["mid"]):
+                st, c = out[(gid, mid)], col["cluster"][at]
+                st.counts[c], st.sse[c], st.changed[c] = col["n"][at], col["sse"][at], col["changed"][at]
+                for j in range(d):
+                    st.offsets[c, j] = col[f"s{j}"][at]
         return out
 
-    def farthest(self, centres: dict[ModelKey, np.ndarray], need: dict[ModelKey, int]) -> dict[ModelKey, np.ndarray]:
-        """Up to need[key] distinct points farthest from the model's centres (distance > 0)."""
-        payload: dict[int, list] = {}
-        for key, m in need.items():
-            gid, mid = key
-            cen = centres.get(key)
-            payload.setdefault(gid, []).append((mid, cen, int(m)))
-        bc = self._broadcast(payload)
-        try:
-            d = self.dim
-            cand = self.points.mapInPandas(_far_fn(self.features, self.grouped, bc), _far_schema(d))
-            fcols = [f"f{j}" for j in range(d)]
-            cand = cand.groupBy("gid", "mid", *fcols).agg(F.max("d2").alias("d2"))
-            w = Window.partitionBy("gid", "mid").orderBy(F.desc("d2"), *fcols)
-            top = max(need.values()) if need else 0
-            rows = cand.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= top).collect()
-        finally:
-            bc.destroy()
-        got: dict[ModelKey, list] = {}
-        for r in sorted(rows, key=lambda r: r["rk"]):
-            key = (r["gid"], r["mid"])
-            if key in need and len(got.setdefault(key, [])) < need[key]:
-                got[key].append([r[f"f{j}"] for j in range(d)])
-        return {key: np.asarray(got.get(key, []), dtype=np.float64).reshape(-1, d) for key in need}
-
-    def sample_distinct(self, k_by_gid: dict[int, int], seed: int) -> dict[int, np.ndarray]:
-        """Per group, k distinct points chosen by a seeded hash of their coordinates.
-
-        The choice depends only on the point values and the seed, not on the
-        partitioning. A group with fewer distinct points gives all of them.
+    def farthest(self, centres: dict[ModelKey, np.ndarray], need: dict[ModelKey, int],
+                 draw: int | None = None) -> dict[ModelKey, np.ndarray]:
+        """Up to need[key] distinct points farthest from the model's centres (distance > 0).
+
+        With `draw`, a seed, they are drawn at random instead, in proportion to
+        the squared distance (evenly if the model has no centres yet).
         """
         d = self.dim
-        schema = T.StructType(
-            [T.StructField("gid", T.IntegerType()), T.StructField("h", T.LongType())]
-            + [T.StructField(f"f{j}", T.DoubleType()) for j in range(d)]
-        )
-        kmap = dict(k_by_gid)
-        cand = self.points.mapInPandas(_sample_fn(self.features, self.grouped, seed, lambda g: kmap.get(g, 0)), schema)
         fcols = [f"f{j}" for j in range(d)]
-        # Unsigned order of the hash: flip the sign bit so that signed comparison sorts it.
-        cand = cand.groupBy("gid", *fcols).agg(F.min(F.col("h").bitwiseXOR(F.lit(-(1 << 63)))).alias("h"))
-        w = Window.partitionBy("gid").orderBy("h", *fcols)
-        top = max(kmap.values()) if kmap else 0
-        rows = cand.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= top).collect()
-        got: dict[int, list] = {}
-        for r in sorted(rows, key=lambda r: r["rk"]):
-            if len(got.setdefault(r["gid"], [])) < kmap.get(r["gid"], 0):
-                got[r["gid"]].append([r[f"f{j}"] for j in range(d)])
-        return {g: np.asarray(v, dtype=np.float64).reshape(-1, d) for g, v in got.items()}
+        out = {key: np.zeros((0, d)) for key in need}
+        for lot in self._passes({key: (centres.get(key), int(m)) for key, m in need.items()}):
+            bc = self.spark.sparkContext.broadcast(lot)
+            try:
+                cand = self.points.mapInPandas(_far_fn(self.features, self.grouped, bc, draw), _far_schema(d))
+                cand = cand.groupBy("gid", "mid", *fcols).agg(F.max("d2").alias("d2"))
+                w = Window.partitionBy("gid", "mid").orderBy(F.desc("d2"), *fcols)
+                rows = cand.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= max(need.values())).toArrow()
+            finally:
+                bc.destroy()
+            col = {name: rows.column(name).to_numpy() for name in rows.column_names}
+            for gid, mid, at in _by_model(col["gid"], col["mid"]):
+                at = at[np.argsort(col["rk"][at])][:need[(gid, mid)]]
+                out[(gid, mid)] = np.column_stack([col[f][at] for f in fcols])
+        return out
+
+    def seeds(self, ks: dict[int, list[int]], seed: int) -> dict[ModelKey, np.ndarray]:
+        """Starting centres for every (group, k), from candidates drawn from all points of the group."""
+        need = {(g, 0): CANDIDATES_PER_CENTRE * max(k) for g, k in ks.items()}
+        pool: dict[ModelKey, np.ndarray] = {}
+        for turn in range(DRAWS):
+            drawn = self.farthest(pool, need, draw=seed + turn)
+            pool = {key: np.vstack([pool[key], new]) if key in pool else new for key, new in drawn.items()}
+        owned = self.stats(pool)
+        out = {}
+        for g, group_ks in ks.items():
+            st = owned[(g, 0)]
+            full = st.counts > 0
+            means = pool[(g, 0)][full] + st.offsets[full] / st.counts[full, None]
+            for k in group_ks:
+                out[(g, k)] = settle(means, st.counts[full], kmeanspp(means, k, seed + k, weights=st.counts[full]))
+        return out
 
     # -- iteration ---------------------------------------------------------
 
@@ -520,63 +469,57 @@ class Lloyd:
 
 # --------------------------------------------------------------------------- initialisation
 
-# Points drawn (at most) for seeding: k-means++ then runs on the driver over
-# this bounded sample, whatever the size of the table.
-SEED_SAMPLE_POINTS = 20_000
+# Passes that draw candidates for the seeds, and candidates per pass for each centre wanted.
+DRAWS, CANDIDATES_PER_CENTRE = 4, 5
 
 
-def kmeanspp(points: np.ndarray, k: int, seed: int, distinct: bool = False,
+def kmeanspp(points: np.ndarray, k: int, seed: int, weights: np.ndarray | None = None,
              trials: int | None = None) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) over a small point array.
+    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007) over a small array of weighted points.
 
     Each step draws `trials` candidates (default 2 + ln k) with probability
-    proportional to the squared distance to the nearest centre chosen so far,
-    and keeps the one that lowers the total most. Returns at most k distinct
-    points (fewer when the array has fewer distinct points); pass
-    distinct=True when the rows are already distinct.
+    proportional to weight times squared distance to the nearest centre chosen so
+    far, and keeps the one that lowers the total most. Returns at most k distinct
+    points (fewer when the array has fewer). Without weights every row counts once.
     """
     rng = np.random.default_rng(seed)
-    pts = points if distinct else np.unique(points, axis=0)
+    pts, at = np.unique(points, axis=0, return_inverse=True)
     if len(pts) <= k:
         return pts
+    weight = np.bincount(at.ravel(), weights=weights, minlength=len(pts))
     trials = trials or 2 + int(np.log(k))
-    cols = [np.ascontiguousarray(pts[:, j]) for j in range(pts.shape[1])]
 
     def dist2(idx: np.ndarray) -> np.ndarray:
-        out = (cols[0][None, :] - cols[0][idx][:, None]) ** 2
-        for c in cols[1:]:
-            out += (c[None, :] - c[idx][:, None]) ** 2
-        return out
+        return sum((c[None, :] - c[idx][:, None]) ** 2 for c in pts.T)
 
-    chosen = [int(rng.integers(len(pts)))]
+    chosen = [int(rng.choice(len(pts), p=weight / weight.sum()))]
     d2 = dist2(np.array(chosen))[0]
     for _ in range(1, k):
-        cum = np.cumsum(d2)
+        cum = np.cumsum(d2 * weight)
         if cum[-1] <= 0:
             break
         cand = np.minimum(np.searchsorted(cum, rng.random(trials) * cum[-1], side="right"), len(pts) - 1)
         options = np.minimum(d2[None, :], dist2(cand))
-        pick = int(options.sum(axis=1).argmin())
+        pick = int((options @ weight).argmin())
         chosen.append(int(cand[pick]))
         d2 = options[pick]
     return pts[chosen]
 
 
-def sample_seeds(points: DataFrame, features: list[str], ks: Iterable[int], seed: int,
-                 sample_points: int = SEED_SAMPLE_POINTS) -> dict[int, np.ndarray]:
-    """k-means++ seeds for every k from one bounded Bernoulli sample of the points.
-
-    The sample fraction is set from a count so that about `sample_points`
-    rows reach the driver; its size does not grow with the table.
-    """
-    ks = list(ks)
-    n = points.count()
-    want = max(sample_points, 4 * max(ks))
-    frac = min(1.0, want / max(n, 1))
-    sample = points.select(*features).sample(fraction=frac, seed=seed) if frac < 1.0 else points.select(*features)
-    rows = np.array(sample.limit(2 * want).collect(), dtype=np.float64).reshape(-1, len(features))
-    rows = np.unique(rows, axis=0)
-    return {k: kmeanspp(rows, k, seed + k, distinct=True) for k in ks}
+def settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, turns: int = 50) -> np.ndarray:
+    """Move starting centres towards the weighted means of their cells among a few points."""
+    before = None
+    for _ in range(turns):
+        label, _ = nearest(points, centres)
+        if before is not None and (label == before).all():
+            break
+        total = np.bincount(label, weights=weights, minlength=len(centres))
+        held = total > 0
+        moved = np.column_stack([np.bincount(label, weights=weights * c, minlength=len(centres)) for c in points.T])
+        centres = centres.copy()
+        centres[held] = moved[held] / total[held, None]
+        before = label
+    return centres
 
 
 def mllib_fit(spark: SparkSession, points: DataFrame, features: list[str], ks: Iterable[int],
@@ -625,7 +568,7 @@ def fit_kmeans(spark: SparkSession, points: DataFrame, features: list[str], ks:
     partial sums combine in a different order on each iteration. Cheapest
     when a data pass is cheap.
 
-    method="batched": every k is seeded by k-means++ on one bounded sample,
+    method="batched": every k is seeded from candidates drawn from all points,
     then all models iterate together, one pass over the points per step for
     every k at once. Cheapest when passes over the data dominate, as for
     long sweeps over k on very large tables.
@@ -636,33 +579,22 @@ def fit_kmeans(spark: SparkSession, points: DataFrame, features: list[str], ks:
             raise ValueError(f"k must be positive, got {k}")
     if method not in ("mllib", "batched"):
         raise ValueError("method must be 'mllib' or 'batched'")
-    if method == "mllib":
-        start = mllib_fit(spark, points, features, ks, seed=seed, init_steps=init_steps,
-                          max_iter=mllib_iter, tol=mllib_tol)
-    else:
-        start = sample_seeds(points, features, ks, seed)
+    start = mllib_fit(spark, points, features, ks, seed=seed, init_steps=init_steps, max_iter=mllib_iter,
+                      tol=mllib_tol) if method == "mllib" else None
     with Lloyd(spark, points, features) as engine:
-        fits = engine.fit({(0, k): start[k] for k in ks}, target_k={(0, k): k for k in ks},
-                          max_iter=max_iter, tol=tol)
+        init = engine.seeds({0: ks}, seed) if start is None else {(0, k): start[k] for k in ks}
+        fits = engine.fit(init, target_k={(0, k): k for k in ks}, max_iter=max_iter, tol=tol)
     return {k: fits[(0, k)] for k in ks}
 
 
 def fit_kmeans_by_group(spark: SparkSession, points: DataFrame, features: list[str], group_col: str,
-                        k: int, seed: int = 1, max_iter: int = 1000, tol: float = 1e-9,
-                        sample_points: int = 200_000) -> dict:
+                        k: int, seed: int = 1, max_iter: int = 1000, tol: float = 1e-9) -> dict:
     """Fit a separate k-means local optimum within every group of `group_col`.
 
-    Each group is seeded by k-means++ over up to 10·k of its distinct points,
-    chosen by a seeded hash (at most `sample_points` in all reach the
-    driver); then all groups iterate together, one pass over the points per
-    step. Returns {group value: ModelFit}.
+    All groups are seeded from their own points and iterate together, one pass
+    over the points per step. Returns {group value: ModelFit}.
     """
     with Lloyd(spark, points, features, group_col=group_col) as engine:
-        gids = range(len(engine.group_values))
-        per_group = max(k, min(10 * k, sample_points // max(1, len(gids))))
-        pool = engine.sample_distinct({g: per_group for g in gids}, seed)
-        empty = np.zeros((0, len(features)))
-        start = {(g, 0): kmeanspp(pool.get(g, empty), k, seed + g) if len(pool.get(g, empty)) else empty
-                 for g in gids}
-        fits = engine.fit(start, target_k={(g, 0): k for g in gids}, max_iter=max_iter, tol=tol)
-        return {engine.group_values[g]: fits[(g, 0)] for g in gids if (g, 0) in fits}
+        start = engine.seeds({g: [k] for g in range(len(engine.group_values))}, seed)
+        fits = engine.fit(start, target_k=dict.fromkeys(start, k), max_iter=max_iter, tol=tol)
+        return {engine.group_values[g]: fit for (g, _), fit in fits.items()}

@@ -125,3 +125,59 @@ def test_hotspot_jobs_write_csv_and_return_local_optima(spark, small, scratch):
     assert len(full) == min(30, len(np.unique(p4, axis=0)))
     assert all(r.label == ("" if r.dow is None else str(r.dow)) for r in out.collect())
     assert spark.read.option("header", True).csv(f"{scratch}/w/lonlat").columns == ["LONGITUDE", "LATITUDE", "LABEL"]
+
+
+DAYS = ("Maanantai", "Tiistai", "Keskiviikko", "Torstai", "Perjantai", "Lauantai", "Sunnuntai")
+
+
+def _points(tables: str, weight: float | None = None) -> np.ndarray:
+    """Usable accident points: (x, y), or with the weighted weekday."""
+    rows = duckdb.sql(f"SELECT x, y, vkpv FROM '{tables}/accidents.parquet' WHERE x IS NOT NULL AND y IS NOT NULL")
+    if weight is None:
+        return np.array([(x, y) for x, y, _ in rows.fetchall()])
+    angle = {v: 2 * np.pi * (i + 1) / 7 for i, v in enumerate(DAYS)}
+    return np.array([(x, y, weight * np.sin(angle[v]), weight * np.cos(angle[v]))
+                     for x, y, v in rows.fetchall() if v in angle])
+
+
+def test_weighted_elbow_costs_follow_from_local_optima(spark, odd):
+    from hotgrid.plans import hotspots
+
+    pts = _points(odd, 10000.0)
+    for r in hotspots.elbow_weekday_weighted(spark, odd, k_min=8, k_max=10).collect():
+        centres = np.array(r.model)
+        _check_optimum(pts, centres, r.k)
+        assert r.centres == len(centres)
+        assert np.isclose(r.wssse, ((pts[:, None, :] - centres[None]) ** 2).sum(2).min(1).sum(), rtol=1e-9)
+
+
+def test_weighted_weekday_hotspots_are_a_local_optimum(spark, odd):
+    from hotgrid.plans import hotspots
+
+    rows = hotspots.hotspots_weekday_weighted(spark, odd, k=20).orderBy("cluster").collect()
+    _check_optimum(_points(odd, 10000.0), np.array([(r.x, r.y, 1e4 * r.wx, 1e4 * r.wy) for r in rows]), 20)
+
+
+def test_hotspots_of_groups_are_local_optima(spark, odd):
+    from hotgrid.plans import hotspots
+
+    def check(got, group: str, k: int) -> None:
+        want = collections.defaultdict(list)
+        for g, x, y in duckdb.sql(f"SELECT {group}, x, y FROM '{odd}/accidents.parquet' WHERE x IS NOT NULL AND y "
+                                  "IS NOT NULL AND occurred_at IS NOT NULL").fetchall():
+            want[g].append((x, y))
+        found = collections.defaultdict(list)
+        for g, x, y in got:
+            found[g].append((x, y))
+        assert set(found) == set(want)
+        for g, centres in found.items():
+            _check_optimum(np.array(want[g]), np.array(centres), k)
+
+    rows = hotspots.hotspots_year_over_year(spark, odd, k=12).orderBy("year", "cluster").collect()
+    check([(r.year, r.x, r.y) for r in rows], "year(occurred_at AT TIME ZONE 'UTC')", 12)
+    place = {(r.year, r.cluster): np.array([r.x, r.y]) for r in rows}
+    for r in rows:
+        before = [np.linalg.norm(place[(r.year, r.cluster)] - p) for (y, _), p in place.items() if y == r.year - 1]
+        assert (r.moved is None) == (not before)
+        if before:
+            assert np.isclose(r.moved, min(before)) and r.previous_cluster == int(np.argmin(before))

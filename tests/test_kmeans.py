@@ -102,3 +102,27 @@ def test_kmeanspp_returns_distinct_points():
     seeds = km.kmeanspp(pts, 5, seed=1)
     assert len(seeds) == 3
     assert len(np.unique(seeds, axis=0)) == 3
+
+
+def test_seeds_are_drawn_from_every_part_of_the_points(spark):
+    # Made-up points: one dense site and nine far single points, which a small sample would miss.
+    pts = np.vstack([np.random.default_rng(2).random((3000, 2)), [[1e6 * i, 1e6] for i in range(1, 10)]])
+    with km.Lloyd(spark, frame(spark, pts), ["x", "y"]) as engine:
+        seeds = engine.seeds({0: [10]}, seed=1)[(0, 10)]
+    assert np.sqrt(((pts[:, None, :] - seeds[None]) ** 2).sum(2).min(1)).max() < 10
+
+
+def test_models_beyond_the_broadcast_bound_take_more_passes(spark, monkeypatch):
+    pts = planted()
+    centres = {(0, k): pts[:k] for k in (3, 4, 5)}
+    with km.Lloyd(spark, frame(spark, pts), ["x", "y"]) as engine:
+        whole = engine.stats(centres)
+        monkeypatch.setattr(km, "MAX_BROADCAST_CENTRES", 7)
+        parts = engine.stats(centres)
+    for key in centres:
+        assert (whole[key].counts == parts[key].counts).all() and whole[key].counts.sum() == len(pts)
+
+
+def test_unfinished_model_is_an_error(spark):
+    with km.Lloyd(spark, frame(spark, planted()), ["x", "y"]) as engine, pytest.raises(RuntimeError):
+        engine.fit({(0, 0): planted()[:5]}, max_iter=1)
