@@ -89,7 +89,7 @@ def scan_xy_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def point_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per point file: header validity and kept, dropped and rejected line counts."""
     lines = tb.read_table(spark, tables_dir, "point_lines")
-    return pf.file_report(lines, pf.classify_lines(lines))
+    return pf.file_report(lines)
 
 
 def point_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,8 +204,7 @@ WITH hdr AS (
 ), f AS (
   SELECT b.*, h.* EXCLUDE (file_name),
     list_transform(regexp_extract_all(';' || b.text, ';((?:"(?:[^"]|"")*"|[^;"]|")*)', 1),
-                   lambda v: CASE WHEN len(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
-                             THEN replace(v[2:len(v) - 1], '""', '"') ELSE v END) AS fields
+                   lambda v: replace(regexp_replace(v, '"((?:[^"]|"")*)"', '\\1', 'g'), '""', '"')) AS fields
   FROM b LEFT JOIN h ON h.file_name = b.file_name
 ), v AS (
   SELECT *,

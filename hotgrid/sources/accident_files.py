@@ -3,9 +3,8 @@
 Each delivery file is a set of rows (file_name, line_no, line). Line 1 is the
 file's own header: files name their fields in different orders and cases,
 so every data line is read through its file's header. The header rows are
-parsed once per file and joined to the data lines on file_name; AQE turns the
-join into a broadcast when the per-file table is small and splits skewed
-file partitions otherwise, so a single huge delivery never lands in one task.
+parsed once per file and sent to the data lines, which stay where they are, so a
+single huge delivery never lands in one task.
 
 Rules:
 
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.text import is_blank, strip, without_space
+from hotgrid.sources.tables import broadcast_headers
 
 # Header names the loader maps, lower case.
 REQUIRED_FIELDS = ("tunnus", "x", "y", "vkpv")
@@ -37,6 +37,8 @@ OPTIONAL_FIELDS = ("kunta", "pvm")
 # runs of characters other than ';' and '"', double-quoted runs (with "" escapes), or a
 # stray quote. Possessive quantifiers keep the match linear in the line length.
 FIELD_PATTERN = r';((?:[^;"]++|"(?:[^"]++|"")*+"|")*+)'
+# A quoted run within a field; what it holds is kept.
+QUOTED_PATTERN = r'"((?:[^"]++|"")*+)"'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_FORMAT = "d.M.yyyy"
@@ -55,9 +57,7 @@ def split_quoted(line: Column) -> Column:
     """Fields of a ';'-separated line, honouring double quotes."""
     raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.when(
-        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-        F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"'),
-    ).otherwise(f))
+        f.contains('"'), F.regexp_replace(F.regexp_replace(f, QUOTED_PATTERN, "$1"), '""', '"')).otherwise(f))
 
 
 def normalise(line: Column) -> Column:
@@ -125,7 +125,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     heads = header_info(lines)
     body = spread(lines.where(F.col("line_no") > 1)).select(
         "file_name", "line_no", "line", strip_cr(F.col("line")).alias("text"))
-    j = body.join(heads, "file_name", "left")
+    j = body.join(broadcast_headers(lines, heads), "file_name", "left")
     j = j.withColumn("fields", split_quoted(F.col("text")))
     blank = is_blank(F.col("text"))
     repeat = _repeats_header(F.col("text"), F.col("header_key"))
@@ -187,18 +187,18 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 def file_report(lines: DataFrame, classified: DataFrame) -> DataFrame:
     """Per file: header validity and counts of all, accepted, skipped and rejected lines."""
-    heads = header_info(lines).select("file_name", "header_ok")
-    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+    heads = header_info(lines).select("file_name", "header_ok", F.lit(1).alias("header_lines"))
 
     def n(s):
         return F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("long")
 
     per = classified.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
         n(STATUS_ACCEPTED).alias("accepted"), n(STATUS_SKIPPED).alias("skipped"),
         n(STATUS_REJECTED).alias("rejected"))
-    out = counts.join(heads, "file_name", "left").join(per, "file_name", "left")
-    return out.select(
-        "file_name", F.coalesce("header_ok", F.lit(False)).alias("header_ok"), "lines",
+    return heads.join(per, "file_name", "full").select(
+        "file_name", F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
+        (F.coalesce("header_lines", F.lit(0)) + F.coalesce("data_lines", F.lit(0))).alias("lines"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("accepted", "skipped", "rejected")])
 
 
@@ -213,7 +213,8 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     """
     heads = header_info(lines)
     body = spread(lines.where(F.col("line_no") > 1)).select("file_name", strip_cr(F.col("line")).alias("text"))
-    j = body.join(heads.select("file_name", "n_fields", "header_key"), "file_name", "left")
+    heads = heads.select("file_name", "n_fields", "header_key")
+    j = body.join(broadcast_headers(lines, heads), "file_name", "left")
     j = j.withColumn("fields", split_quoted(F.col("text")))
     blank = is_blank(F.col("text"))
     repeat = F.coalesce(_repeats_header(F.col("text"), F.col("header_key")), F.lit(False))

@@ -7,8 +7,8 @@ header, is dropped; a line whose x or y is not a decimal number is rejected;
 the rest are kept as (x, y, label) with the third field trimmed as label
 (empty stays empty, absent is null). Further fields are ignored.
 
-Everything is a native expression on each line plus one join to the per-file
-header verdict, so files of any size are spread over all tasks.
+Everything is a native expression on each line; the verdict on each file's header
+is sent to its lines, so files of any size are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.text import strip
+from hotgrid.sources.tables import broadcast_headers
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -38,16 +39,24 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
     return h.select("file_name", ok.alias("header_ok"), F.col("line").alias("header_line"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Lines 2.. of accepted files with status kept / dropped / rejected and parsed values."""
-    heads = header_verdicts(lines).where(F.col("header_ok")).select("file_name")
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Lines 2.. of all files with header_ok, their file's verdict (null without a line 1)."""
+    heads = header_verdicts(lines).select("file_name", "header_ok")
     cores = lines.sparkSession.sparkContext.defaultParallelism
     body = lines.where(F.col("line_no") > 1)
     if body.rdd.getNumPartitions() < cores:
         body = body.repartition(cores)
-    body = body.join(heads, "file_name", "left_semi")
+    return body.join(broadcast_headers(lines, heads), "file_name", "left")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Lines 2.. of accepted files with status kept / dropped / rejected and parsed values."""
+    return _classified(judged_lines(lines).where("header_ok"))
+
+
+def _classified(body: DataFrame) -> DataFrame:
     fields = F.split(strip(F.col("line")), ",", -1)
-    b = body.select("file_name", "line_no", "line", fields.alias("f"))
+    b = body.select("file_name", "line_no", "line", "header_ok", fields.alias("f"))
     xs = strip(F.get(F.col("f"), 0))
     ys = strip(F.get(F.col("f"), 1))
     status = (
@@ -56,7 +65,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit(REJECTED))
     )
     return b.select(
-        "file_name", "line_no", "line", status.alias("status"),
+        "file_name", "line_no", "line", "header_ok", status.alias("status"),
         F.when(status == KEPT, xs.cast("double")).alias("x"),
         F.when(status == KEPT, ys.cast("double")).alias("y"),
         F.when(status == KEPT, strip(F.get(F.col("f"), 2))).alias("label"),
@@ -78,19 +87,19 @@ def rejects(lines: DataFrame, classified: DataFrame) -> DataFrame:
     return bad.unionByName(rej)
 
 
-def file_report(lines: DataFrame, classified: DataFrame) -> DataFrame:
-    """Per file: header validity, all lines, and kept / dropped / rejected counts."""
-    total = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
-    heads = header_verdicts(lines).select("file_name", "header_ok")
+def file_report(lines: DataFrame) -> DataFrame:
+    """Per file: header validity, all lines, and kept / dropped / rejected counts (0 for refused files)."""
+    heads = header_verdicts(lines).select("file_name", "header_ok", F.lit(1).alias("header_lines"))
 
     def n(s):
-        return F.sum(F.when(F.col("status") == s, 1).otherwise(0)).cast("long")
-
-    per = classified.groupBy("file_name").agg(n(KEPT).alias("kept"), n(DROPPED).alias("dropped"),
-                                              n(REJECTED).alias("rejected"))
-    out = total.join(heads, "file_name", "left").join(per, "file_name", "left")
-    return out.select("file_name", F.coalesce("header_ok", F.lit(False)).alias("header_ok"), "lines",
-                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("kept", "dropped", "rejected")])
+        return F.count_if(F.col("header_ok") & (F.col("status") == s))
+
+    per = _classified(judged_lines(lines)).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"), n(KEPT).alias("kept"), n(DROPPED).alias("dropped"), n(REJECTED).alias("rejected"))
+    return heads.join(per, "file_name", "full").select(
+        "file_name", F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
+        (F.coalesce("header_lines", F.lit(0)) + F.coalesce("data_lines", F.lit(0))).alias("lines"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("kept", "dropped", "rejected")])
 
 
 def format_g12(v) -> Column:

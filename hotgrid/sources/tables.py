@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions import weekday as wd
 
+#: Text of header lines up to which they are sent to every executor, and what a row takes besides.
+MAX_HEADER_BYTES = 64 << 20
+HEADER_ROW_BYTES = 200
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -22,6 +26,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
+def broadcast_headers(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """`heads`, a table derived from every file's line 1, marked for broadcast if those lines are few.
+
+    Joining it then leaves the data lines where they are; with more headers than
+    MAX_HEADER_BYTES the join shuffles both sides.
+    """
+    size = lines.where("line_no = 1").agg(F.sum(F.length("file_name") + F.length("line") + HEADER_ROW_BYTES)).first()[0]
+    return F.broadcast(heads) if (size or 0) <= MAX_HEADER_BYTES else heads
+
+
 def accidents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, tables_dir, "accidents", *columns)
 

@@ -7,6 +7,7 @@ import datetime as dt
 import re
 
 import duckdb
+from pyspark.sql import functions as F
 
 from hotgrid.plans import files
 from hotgrid.sources import accident_files as af
@@ -215,3 +216,20 @@ def test_point_export_without_rejects(spark, scratch):
     lines = _accident_lines(spark, "7", "x,y,label", "353000,6672000,home")
     rows, rejects = files.export_lonlat_lines(lines, scratch)
     assert [(r.file_name, r.label) for r in rows.collect()] == [("7", "home")] and rejects.count() == 0
+
+
+def test_quotes_inside_a_field_are_removed(spark):
+    lines = ['ab"c;d"e;"x ""y""";z', '"";a""b;"""q"""']
+    got = spark.createDataFrame([(s,) for s in lines], "s string").select(af.split_quoted(F.col("s"))).collect()
+    assert [r[0] for r in got] == [split_quoted(s) for s in lines] == [["abc;de", 'x "y"', "z"], ["", "ab", '"q"']]
+
+
+def test_data_lines_stay_in_place_when_joined_to_headers(spark, small):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, classify in (("accident_lines", af.classify_lines), ("point_lines", pf.classify_lines)):
+            plan = classify(spark.read.parquet(f"{small}/{name}.parquet"))._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning(file_name" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -181,3 +181,86 @@ def test_hotspots_of_groups_are_local_optima(spark, odd):
         assert (r.moved is None) == (not before)
         if before:
             assert np.isclose(r.moved, min(before)) and r.previous_cluster == int(np.argmin(before))
+
+
+def test_raw_files_to_hotspots(spark, odd, scratch):
+    from hotgrid.plans import hotspots
+    from tests.compare import duck
+
+    angle = {v: 2 * np.pi * (i + 1) / 7 for i, v in enumerate(DAYS)}
+    usable = duck(odd).execute(f"SELECT x, y, vkpv FROM ({files.LOAD_ACCIDENT_FILES_SQL}) "
+                               "WHERE x IS NOT NULL AND y IS NOT NULL").fetchall()
+    pts = np.array([(x, y, np.sin(angle[v]), np.cos(angle[v])) for x, y, v in usable if v in angle])
+    rows = hotspots.accident_files_to_hotspots(spark, odd, k=25, out_dir=scratch).orderBy("cluster").collect()
+    _check_optimum(pts, np.array([(r.x, r.y, r.wx, r.wy) for r in rows]), 25)
+    assert sum(r.points for r in rows) == len(pts)
+    assert spark.read.option("header", True).csv(f"{scratch}/centres").columns == ["x", "y", "dow"]
+    assert spark.read.parquet(f"{scratch}/quarantine").where("reason IS NOT NULL").count() > 0
+
+
+def test_elbow_costs_are_those_of_local_optima(spark, odd):
+    from hotgrid.operators import kmeans as km
+    from hotgrid.plans import hotspots
+
+    acc = tb.accidents(spark, odd, "x", "y", "vkpv")
+    for job, table, features, pts in (
+            (hotspots.elbow_spatial, tb.spatial_points(acc), hotspots.SPATIAL, _points(odd)),
+            (hotspots.elbow_weekday, tb.weekday_points(acc), hotspots.WEEKDAY, _points(odd, 1.0))):
+        fits = km.fit_kmeans(spark, table.select(*features), features, range(8, 11), seed=1, method="batched")
+        rows = {r.k: r for r in job(spark, odd, k_min=8, k_max=10).collect()}
+        assert set(rows) == {8, 9, 10}
+        for k, r in rows.items():
+            centres = fits[k].centres
+            _check_optimum(pts, centres, k)
+            assert r.centres == k
+            assert np.isclose(r.wssse, ((pts[:, None, :] - centres[None]) ** 2).sum(2).min(1).sum(), rtol=1e-9)
+
+
+def test_hotspots_per_municipality_are_local_optima(spark, odd):
+    from hotgrid.plans import hotspots
+
+    want, found = collections.defaultdict(list), collections.defaultdict(list)
+    for g, x, y in duckdb.sql(f"SELECT municipality, x, y FROM '{odd}/accidents.parquet' "
+                              "WHERE x IS NOT NULL AND y IS NOT NULL").fetchall():
+        want[g].append((x, y))
+    for r in hotspots.hotspots_per_municipality(spark, odd).orderBy("cluster").collect():
+        found[r.municipality].append((r.x, r.y))
+    assert set(found) == set(want)
+    for g, centres in found.items():
+        _check_optimum(np.array(want[g]), np.array(centres), 5)
+
+
+def test_every_accident_is_labelled_with_its_nearest_hotspot(spark, odd, scratch):
+    from hotgrid.plans import hotspots
+
+    labels = hotspots.hotspots_fit_and_label(spark, odd, k=20, out_dir=scratch).collect()
+    centres = np.array([(r.x, r.y) for r in spark.read.parquet(f"{scratch}/model").orderBy("cluster").collect()])
+    pts = _points(odd)
+    _check_optimum(pts, centres, 20)
+    nearest = ((pts[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
+    assert collections.Counter(r.cluster for r in labels) == collections.Counter(nearest.tolist())
+
+
+def test_sampled_hotspots_are_a_local_optimum_of_the_sample(spark, odd):
+    from hotgrid.plans import hotspots
+
+    sample = tb.spatial_points(tb.accidents(spark, odd, "x", "y")).sample(fraction=0.5, seed=1).collect()
+    rows = hotspots.hotspots_spatial_sampled(spark, odd, fraction=0.5, k=15).orderBy("cluster").collect()
+    _check_optimum(np.array([(r.x, r.y) for r in sample]), np.array([(r.x, r.y) for r in rows]), 15)
+    assert sum(r.points for r in rows) == len(sample)
+
+
+def test_refitted_model_follows_plain_iterations(spark, odd):
+    pts = _points(odd)
+    start = duckdb.sql(f"SELECT DISTINCT cluster, x, y FROM '{odd}/hotspot_models.parquet' WHERE model_id = 3 "
+                       "ORDER BY cluster").fetchall()
+    centres, before = np.array([(x, y) for _, x, y in start]), None
+    while True:
+        label = ((pts[:, None, :] - centres[None]) ** 2).sum(2).argmin(1)
+        if before is not None and (label == before).all():
+            break
+        centres = np.array([pts[label == c].mean(0) if (label == c).any() else centres[c] for c in range(len(centres))])
+        before = label
+    rows = models.hotspots_refit_from_model(spark, odd).orderBy("cluster").collect()
+    assert np.allclose([(r.x, r.y) for r in rows], centres, rtol=1e-6)
+    assert [r.points for r in rows] == np.bincount(label, minlength=len(centres)).tolist()

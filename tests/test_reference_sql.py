@@ -46,6 +46,7 @@ CASES = [
     (files.export_lonlat_csv, files.EXPORT_LONLAT_CSV_SQL),
     (files.infer_accident_schema, files.INFER_ACCIDENT_SCHEMA_SQL),
     (geo.geo_tiles_covered, geo.GEO_TILES_COVERED_SQL),
+    (geo.accidents_near_places, geo.ACCIDENTS_NEAR_PLACES_SQL),
     (models.centres_csv_export, models.CENTRES_CSV_EXPORT_SQL),
     (tiles.sheet_bounds_lonlat, tiles.SHEET_BOUNDS_LONLAT_SQL),
     (models.weekday_decode_centres, models.WEEKDAY_DECODE_CENTRES_SQL),
