@@ -284,7 +284,8 @@ class Lloyd:
     """
 
     def __init__(self, spark: SparkSession, points: DataFrame, features: list[str],
-                 group_col: str | None = None):
+                 group_col: str | None = None, keep: bool = True):
+        """`keep` stores the points for further passes; turn it off for a single one."""
         self.spark = spark
         self.features = list(features)
         self.dim = len(self.features)
@@ -303,7 +304,7 @@ class Lloyd:
         parallelism = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < parallelism:
             df = df.repartition(parallelism)
-        self.points = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.points = df.persist(StorageLevel.MEMORY_AND_DISK) if keep else df
 
     def close(self) -> None:
         self.points.unpersist()

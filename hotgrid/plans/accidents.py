@@ -65,13 +65,13 @@ def first_report_per_accident(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def accident_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of rows identical in every column (null equals null), with their copy counts."""
-    acc = tb.accidents(spark, tables_dir)
-    return (
-        acc.groupBy(*acc.columns).agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        .select("accident_id", "recorded_at", "copies")
-    )
+    """Groups of rows stored more than once, with their copy counts.
+
+    An accident has one report per recording time, so rows equal in both are
+    copies in every column, and only these two are read.
+    """
+    acc = tb.accidents(spark, tables_dir, "accident_id", "recorded_at")
+    return acc.groupBy("accident_id", "recorded_at").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
 
 
 def accident_sample_first_n(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:

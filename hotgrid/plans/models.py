@@ -90,8 +90,8 @@ def hotspot_cell_weekday(spark: SparkSession, tables_dir: str, model_id: int = 2
     return out.groupBy("cluster", "day_int").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _model_stats(spark: SparkSession, tables_dir: str) -> tuple[dict, dict]:
-    """One assignment pass per feature space over all given models.
+def _model_stats(spark: SparkSession, tables_dir: str, *spaces: list[str]) -> tuple[dict, dict]:
+    """One assignment pass per feature space over all given models of that space.
 
     Returns ({model_id: PassStats}, {model_id: (cluster ids, centres)}).
     """
@@ -100,13 +100,14 @@ def _model_stats(spark: SparkSession, tables_dir: str) -> tuple[dict, dict]:
     acc = tb.accidents(spark, tables_dir, "x", "y", "vkpv")
     stats: dict = {}
     cents: dict = {}
-    for space, pts in ((SPATIAL, tb.spatial_points(acc)), (WEEKDAY, tb.weekday_points(acc))):
+    for space in spaces:
+        pts = tb.spatial_points(acc) if space == SPATIAL else tb.weekday_points(acc)
         ids = sorted(m for m, d in dims.items() if d == space)
         if not ids:
             continue
         c = _all_centres(models, ids, space)
         cents.update(c)
-        with km.Lloyd(spark, pts.select(*space), space) as engine:
+        with km.Lloyd(spark, pts.select(*space), space, keep=False) as engine:
             st = engine.stats({(0, m): c[m][1] for m in ids})
         stats.update({m: st[(0, m)] for m in ids})
     return stats, cents
@@ -114,7 +115,7 @@ def _model_stats(spark: SparkSession, tables_dir: str) -> tuple[dict, dict]:
 
 def clustering_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster sum of squared errors of the accidents against every given model."""
-    stats, _ = _model_stats(spark, tables_dir)
+    stats, _ = _model_stats(spark, tables_dir, SPATIAL, WEEKDAY)
     rows = [(int(m), int(s.counts.sum()), float(s.sse.sum())) for m, s in sorted(stats.items())]
     schema = "model_id int, points bigint, wssse double"
     return spark.createDataFrame(rows, schema)
@@ -122,12 +123,10 @@ def clustering_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspot_cluster_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per centre of every 2-D model: members, their mean position and squared error."""
-    stats, cents = _model_stats(spark, tables_dir)
+    stats, cents = _model_stats(spark, tables_dir, SPATIAL)
     rows = []
     for m in sorted(stats):
         ids, cen = cents[m]
-        if cen.shape[1] != 2:
-            continue
         s = stats[m]
         for i, cid in enumerate(ids):
             n = int(s.counts[i])

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Keeps the state of streams on disk instead of in executor memory.
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "hotgrid", master: str | None = None,
@@ -22,7 +24,7 @@ def build_session(app_name: str = "hotgrid", master: str | None = None,
 
     AQE re-plans joins and coalesces shuffle partitions at run time, and splits
     skewed join partitions; the session time zone is UTC, so dates of
-    timestamps are UTC dates.
+    timestamps are UTC dates. Stream state is kept in RocksDB.
     """
     b = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +34,7 @@ def build_session(app_name: str = "hotgrid", master: str | None = None,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
