@@ -27,8 +27,11 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest doc_id."""
-    kept = near_duplicates.duplicate_groups(docs.select("doc_id", "text")).where("kept").select("doc_id")
+    """Keep one document of each group of near duplicates, that with the smallest doc_id.
+
+    Documents are compared by five-word shingles: sharing most pairs of words does not yet make a copy.
+    """
+    kept = near_duplicates.duplicate_groups(docs.select("doc_id", "text"), width=5).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
 
 
