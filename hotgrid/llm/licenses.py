@@ -1,8 +1,8 @@
 """Licence detection by canonical digests, in DataFrame functions only.
 
-A text is brought into a canonical form: lower case, copyright lines dropped,
-punctuation and white space reduced to single spaces, equivalent spellings made
-one. Its SHA-256 digest is looked up among those of known licences with a hash
+A text is brought into a canonical form: lower case, title and copyright lines
+and list marks dropped, punctuation and white space reduced to single spaces,
+equivalent spellings made one. Its SHA-256 digest is looked up among those of known licences with a hash
 join. Each line is looked up as well, so that a licence notice inside other text
 is found.
 """
@@ -10,6 +10,7 @@ is found.
 from __future__ import annotations
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ EQUIVALENT = {
     "licence": "license", "sub license": "sublicense", "organisation": "organization", "favour": "favor",
     "judgement": "judgment", "merchantibility": "merchantability", "non infringement": "noninfringement",
     "copyright holder": "copyright owner", "version 2 0": "version 2", "version 3 0": "version 3",
+    "https ": "http ", "notice including the next paragraph shall": "notice shall",
+}
+
+#: Lines that differ between copies of one licence: who holds the copyright, and "All rights reserved".
+_OWNER_LINE = (r"(?m)^[^\p{L}\p{N}\n©]*(?:(?:copyright|©|\(c\))[^\n]*(?:\b\d{4}|[\[{<](?:yyyy|year))[^\n]*"
+               r"|copyright[ \t]*(?:©|\(c\))[^\n]*|all rights reserved[^\p{L}\p{N}\n]*)$")
+_LIST_MARK = r"(?m)^[^\p{L}\p{N}\n]*(?:\d{1,2}|[a-z])[.)][ \t]+"
+#: Lines at the start, in canonical form, that only name a licence or an owner; something must follow them.
+_TITLE = (r"^\s*(?:(?:(?=[^\n]*\b(?:license|licence|mit)\b)(?: ?\b(?:the|mit|x11|expat|isc|bsd|new|revised|simplified|modified"
+          r"|[23]|clause|apache|gnu|lesser|library|general|public|mozilla|license|licence|version|0)\b)+ ?"
+          r"|copyright [^\n]{1,100})\n\s*)+(?=\S)")
+#: Names and addresses that vary within a licence text, each with what takes their place.
+_VARYING = {
+    r"(neither the name of|is provided by|as is and|in no event shall) .{1,100}? "
+    r"(nor the names of its contributors|as is|disclaim|be liable)s?\b": "$1 $2",
+    r" (?:51 franklin st(?:reet)?|59 temple place|675 mass ave) .{0,30}?ma 0\d{4}(?: \d{4})?(?: usa)?": "",
 }
 
 _DISCLAIMER = """
@@ -42,6 +59,17 @@ following disclaimer.
 following disclaimer in the documentation and/or other materials provided with the distribution.
 """
 
+
+def _whole_texts() -> list[tuple[str, str]]:
+    """(SPDX name, text) of the long licences, with and without the advice on use that follows the terms."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text, end = file.name.removesuffix(".txt"), file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms, mark, _ = text.partition(end)
+        found += [(name, t) for t in dict.fromkeys([text, terms, terms + mark])]
+    return found
+
+
 #: (SPDX name, text) of licences and of the usual notices that name one. Texts may be extended by the caller.
 KNOWN_LICENSES = [
     ("MIT", """
@@ -82,14 +110,18 @@ products derived from this software without specific prior written permission.
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MIT", "MIT License"), ("MIT", "The MIT License"), ("MIT", "The MIT License (MIT)"),
+    ("ISC", "ISC License"), ("ISC", "The ISC License"),
+    ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+    *_whole_texts(),
 ]
 
 
 def canonical_lines(text: Column) -> Column:
-    """The canonical form of a text, its lines kept apart; copyright lines become empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|©|\(c\))[^\n]*\b\d{4}[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    return plain
+    """The canonical form of a text, its lines kept apart; lines about the copyright's owner become empty."""
+    plain = F.regexp_replace(F.lower(text), _OWNER_LINE, "")
+    plain = F.regexp_replace(plain, _LIST_MARK, "")
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
 
 
 def canonical_text(lines: Column) -> Column:
@@ -98,6 +130,12 @@ def canonical_text(lines: Column) -> Column:
     return reduce(lambda c, pair: F.replace(c, F.lit(pair[0]), F.lit(pair[1])), EQUIVALENT.items(), joined)
 
 
+def canonical_whole(lines: Column) -> Column:
+    """The canonical form of a whole text: without titles, and with varying names and addresses made one."""
+    text = canonical_text(F.regexp_replace(lines, _TITLE, ""))
+    return reduce(lambda c, pair: F.regexp_replace(c, *pair), _VARYING.items(), text)
+
+
 def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, text_col: str = "text") -> DataFrame:
     """Licences that each document is, or names in a line of its own.
 
@@ -110,7 +148,7 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, t
     """
     spark = docs.sparkSession
     new = ("text_digest", "license", "notices")
-    digest = F.sha2(canonical_text(canonical_lines(F.col("text"))), 256)
+    digest = F.sha2(canonical_whole(canonical_lines(F.col("text"))), 256)
     names = (spark.createDataFrame(known or KNOWN_LICENSES, "known_license string, text string")
              .select("known_license", digest.alias("known_digest")).groupBy("known_digest")
              .agg(F.min("known_license").alias("known_license")))
@@ -118,7 +156,7 @@ def scan_licenses(docs: DataFrame, known: list[tuple[str, str]] | None = None, t
     lookup = F.create_map(*(F.lit(x) for pair in by_digest.items() for x in pair))
     rest = [c for c in docs.columns if c != text_col and c not in new]
     rows = docs.select(*(F.col(f"`{c}`") for c in rest), canonical_lines(F.col(f"`{text_col}`")).alias("_lines"))
-    whole = canonical_text(F.col("_lines"))
+    whole = canonical_whole(F.col("_lines"))
     # Only lines with a word that every notice has need a digest.
     lines = F.filter(F.split("_lines", "\n"), lambda x: x.contains("licen"))
     found = F.filter(F.transform(lines, lambda x: lookup[F.sha2(canonical_text(x), 256)]), lambda x: x.isNotNull())

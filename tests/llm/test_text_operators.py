@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from pathlib import Path
 
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +187,23 @@ def test_licences_in_canonical_form(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_real_licence_files_are_recognised(spark):
+    shipped = {f.stem: f.read_text() for f in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+    others = Path(pyspark.__file__).parent / "licenses"
+    want = {"mustache": "MIT", "jquery": "MIT", "bootstrap": "MIT", "d3.min.js": "ISC", "join": "BSD-3-Clause",
+            "cloudpickle": "BSD-3-Clause", "CC0": "CC0-1.0"}
+    rows = [(name, text) for name, text in shipped.items()]
+    rows += [(name, (others / f"LICENSE-{file}.txt").read_text()) for file, name in want.items()]
+    rows += [("Apache-2.0", shipped["Apache-2.0"].partition("APPENDIX:")[0]),
+             ("GPL-2.0-only", shipped["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor", "59 Temple Place, Suite 330")
+              .replace("02110-1301", "02111-1307")),
+             (None, "MIT License\n\nThe rest is up to you."), (None, shipped["GPL-3.0-only"] + "\nNot on Sundays.")]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "want string, text string")).collect()
+    assert {"Apache-2.0", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC-BY-SA-4.0"} <= set(shipped)
+    assert [r["license"] for r in got] == [r["want"] for r in got]
+    assert [r["notices"] for r in got if r["want"] is None][0] == ["MIT"]
+
+
 def test_packing_keeps_every_token(spark):
     rows = [(i, n) for i, n in enumerate([0, None, 1, 8192, 8193, 20_000, *range(5, 3000, 7)])] + [(3, 8192)]
     got = packing.pack(spark.createDataFrame(rows, "doc_id long, n_tokens long"), shard_rows=200).toPandas()
