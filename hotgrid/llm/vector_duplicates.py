@@ -5,8 +5,9 @@ every level holds a sixteenth of the level below, and each vector links to close
 ones in different directions. Every vector is then looked up in every shard. A
 lookup follows links from the best vector of the level above and keeps a beam of
 the best ones seen. The beam is widened until samples compared by brute force
-are found whole, and, for single queries, until it reaches below the threshold;
-queries with more hits than a wide beam holds are compared with the whole shard.
+are found whole, among them moved copies of the shard's own vectors, and, for
+single queries, until it reaches below the threshold. Where a wide beam still
+misses some, or a query has more hits than it holds, the whole shard is compared.
 Links are confirmed by their cosine in double precision.
 """
 
@@ -30,7 +31,9 @@ ship_by_value(__name__)
 LINKS, BEAM, LEVEL = 12, 32, 16
 #: Vectors of one shard, and queries that meet a shard in one task.
 SHARD_ROWS, BLOCK_ROWS = 200_000, 100_000
-AUDITED, LEAST_RECALL = 64, 0.995
+#: Sampled queries and moved copies that test a beam, and the share of their hits that it must find. Beyond
+#: the widest beam, comparing with the whole shard is faster.
+AUDITED, LEAST_RECALL, WIDEST = 256, 0.995, 256
 _CHUNK = 1024
 
 
@@ -159,22 +162,43 @@ class SmallWorld:
             seen[rows] = np.take_along_axis(np.pad(mark, ((0, 0), (0, next_.shape[1]))), took, 1)
         return ids, score
 
-    def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query row, vector row) with a cosine near `least` or above, in chunks of queries."""
-        least -= 1e-4
-        beam = BEAM
-        sample = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
-        true = (sample @ self.x.T >= least).sum(1)
-        while beam < len(self.x):
-            score = self.search(sample, beam)[1]
+    def _moved(self, cosine: float, seed: int = 9) -> np.ndarray:
+        """Copies of some vectors of the shard, each turned until its cosine with the original is `cosine`."""
+        x = self.x[np.linspace(0, len(self.x) - 1, min(AUDITED, len(self.x))).astype(int)]
+        aside = np.random.default_rng(seed).normal(size=x.shape)
+        aside -= np.einsum("ij,ij->i", aside, x)[:, None] * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+        return (cosine * x + np.sqrt(max(0.0, 1 - cosine * cosine)) * aside).astype(np.float32)
+
+    def _beam(self, queries: np.ndarray, least: float) -> int | None:
+        """The narrowest beam that finds what brute force finds, or None if the widest does not.
+
+        Few of the queries may have a hit in this shard, so moved copies of its own
+        vectors, which surely have one, are looked up as well and counted apart.
+        """
+        sampled = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+        audits = [(q, (q @ self.x.T >= least).sum(1)) for q in (sampled, self._moved(least + 0.1 * (1 - least)))]
+
+        def finds(beam: int, asked: np.ndarray, true: np.ndarray) -> bool:
+            score = self.search(asked, beam)[1]
             # Queries whose beam is full of hits are searched again anyway.
             ended = score[:, -1] < least
-            if (score[ended] >= least).sum() >= LEAST_RECALL * true[ended].sum():
-                break
+            return (score[ended] >= least).sum() >= LEAST_RECALL * true[ended].sum()
+
+        beam = BEAM
+        while beam <= WIDEST:
+            if all(finds(beam, *audit) for audit in audits):
+                return beam
             beam *= 2
+        return None
+
+    def within(self, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (query row, vector row) with a cosine near `least` or above, in chunks of queries."""
+        least -= 1e-4
+        beam = self._beam(queries, least)
         for a in range(0, len(queries), _CHUNK):
             rows = np.arange(a, min(len(queries), a + _CHUNK))
-            for width in (beam, 4 * beam):
+            for width in (beam, 4 * beam) if beam else ():
                 ids, score = self.search(queries[rows], width)
                 full = score[:, -1] >= least
                 hit = (score >= least) & ~full[:, None]

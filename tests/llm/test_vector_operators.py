@@ -65,3 +65,16 @@ def test_graph_finds_close_vectors():
     true = {(i, j) for i, j in zip(*np.nonzero(x @ x.T >= 0.9))}
     found = {(i, j) for a, b in vector_duplicates.SmallWorld(x).within(x, 0.9) for i, j in zip(a.tolist(), b.tolist())}
     assert len(true & found) >= 0.99 * len(true)
+
+
+def test_rare_duplicates_are_found_where_links_are_missing():
+    rng = np.random.default_rng(3)
+    x, asked = (rng.normal(size=(n, 32)).astype(np.float32) for n in (1000, 3000))
+    # Only ten neighbouring queries have anything near, so a sample of all queries holds none or one of them.
+    asked[1:11] = x[-10:] * 1.5
+    x, asked = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (x, asked))
+    index = vector_duplicates.SmallWorld(x)
+    index.links[0][:] = -1
+    true = set(zip(*(i.tolist() for i in np.nonzero(asked @ x.T >= 0.9))))
+    found = {pair for a, b in index.within(asked, 0.9) for pair in zip(a.tolist(), b.tolist())}
+    assert len(true) >= 10 and true <= found
