@@ -16,14 +16,14 @@ from hotgrid.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without text or without a letter.
+    """Label every document with the language that its text is identified as.
 
-    Documents that lack a language label get the predicted one.
+    Documents whose language cannot be told, those without text or without a letter, are dropped.
     """
     network = language_id.train(docs)
     known = language_id.identify(docs, network, keep_text=True).where(
         F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

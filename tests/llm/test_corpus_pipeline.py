@@ -13,3 +13,13 @@ def test_only_documents_that_share_long_phrases_are_near_duplicates(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2]
+
+
+def test_wrong_language_labels_are_corrected(spark):
+    # Two made-up languages of different syllables; the last documents have a wrong label, none, and no letter.
+    texts = {"aa": "kalo milo kami lomi", "bb": "schung erung scher unger"}
+    rows = [(i, lang, f"{text} {text[i % 9:]}") for i in range(60) for lang, text in texts.items()]
+    rows += [(100, "bb", f"{texts['aa']} {texts['aa']}"), (101, None, texts["bb"]), (102, "aa", "12 34")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    got = corpus_pipeline.with_language(spark, docs, "").where("doc_id >= 100").collect()
+    assert {r["doc_id"]: r["lang"] for r in got} == {100: "aa", 101: "bb"}
