@@ -59,6 +59,8 @@ MAX_BROADCAST_CENTRES = 2_000_000
 # Rows x centres evaluated per NumPy block (2 MiB of doubles): small enough to
 # stay in CPU cache, which more than doubles the speed of the distance kernel.
 BLOCK_CELLS = 1 << 18
+# Parts in which a model's candidate points are ranked before their best ones are ranked together.
+RANKED_PARTS = 64
 ModelKey = tuple[int, int]  # (group id, model id)
 
 
@@ -375,8 +377,12 @@ class Lloyd:
             try:
                 cand = self.points.mapInPandas(_far_fn(self.features, self.grouped, bc, draw), _far_schema(d))
                 cand = cand.groupBy("gid", "mid", *fcols).agg(F.max("d2").alias("d2"))
-                w = Window.partitionBy("gid", "mid").orderBy(F.desc("d2"), *fcols)
-                rows = cand.withColumn("rk", F.row_number().over(w)).where(F.col("rk") <= max(need.values())).toArrow()
+                top = F.col("rk") <= max(need.values())
+                # Ranking parts of a model's points first keeps all but the best of each from meeting in one task.
+                for dealt in ([F.hash(*fcols) % RANKED_PARTS], []):
+                    w = Window.partitionBy("gid", "mid", *dealt).orderBy(F.desc("d2"), *fcols)
+                    cand = cand.withColumn("rk", F.row_number().over(w)).where(top)
+                rows = cand.toArrow()
             finally:
                 bc.destroy()
             col = {name: rows.column(name).to_numpy() for name in rows.column_names}

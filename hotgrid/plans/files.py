@@ -105,24 +105,37 @@ def lonlat_rows(points: DataFrame) -> DataFrame:
                      F.coalesce(F.col("label"), pf.default_label("longitude", "latitude")).alias("label"))
 
 
+LONLAT_HEADER = ("LONGITUDE", "LATITUDE", "LABEL")
+
+
+def write_lonlat_csv(rows: DataFrame, files: DataFrame, path: str) -> None:
+    """Write one CSV folder per file, replacing those of all `files`; a file without rows gets its header alone."""
+    out = rows.select("file_name", "line_no", *(F.col(c.lower()).alias(c) for c in LONLAT_HEADER))
+    (out.sortWithinPartitions("file_name", "line_no").drop("line_no")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .option("header", "true").partitionBy("file_name").csv(path))
+    bare = files.select("file_name").distinct().join(rows.select("file_name").distinct(), "file_name", "left_anti")
+    (bare.select("file_name", F.lit(",".join(LONLAT_HEADER)).alias("value"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").text(path))
+
+
 def export_lonlat_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Reproject point lines and write the exports and the rejects under `out_dir`.
 
     `lonlat/file_name=<file>/` holds one LONGITUDE,LATITUDE,LABEL CSV per
     input file, labels with commas quoted; `rows/` the same rows with
     file_name and line_no (Parquet); `rejects/` lists bad-header files and
-    unreadable lines. Returns (rows, rejects) as written.
+    unreadable lines. A file that is delivered again loses all its earlier lines in
+    each of them. Returns (rows, rejects) as written.
     """
     classified = pf.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = lonlat_rows(pf.kept_points(classified))
-    out = rows.select("file_name", "line_no", F.col("longitude").alias("LONGITUDE"),
-                      F.col("latitude").alias("LATITUDE"), F.col("label").alias("LABEL"))
-    kept = replace_files(rows, lines, f"{out_dir}/rows")
-    (out.sortWithinPartitions("file_name", "line_no").drop("line_no")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .option("header", "true").partitionBy("file_name").csv(f"{out_dir}/lonlat"))
-    rejected = replace_files(pf.rejects(lines, classified), lines, f"{out_dir}/rejects")
-    classified.unpersist()
+    try:
+        rows = lonlat_rows(pf.kept_points(classified))
+        kept = replace_files(rows, lines, f"{out_dir}/rows")
+        write_lonlat_csv(rows, lines, f"{out_dir}/lonlat")
+        rejected = replace_files(pf.rejects(lines, classified), lines, f"{out_dir}/rejects")
+    finally:
+        classified.unpersist()
     return (kept.select("file_name", "line_no", "longitude", "latitude", "label"),
             rejected.select("file_name", "line_no", "line", "reason"))
 

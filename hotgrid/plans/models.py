@@ -33,8 +33,9 @@ def _models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _model_dims(models: DataFrame) -> dict[int, list[str]]:
-    """model_id -> feature columns, from whether its weekday part is present."""
-    rows = models.groupBy("model_id").agg(F.max(F.col("wx").isNotNull().cast("int")).alias("w4")).collect()
+    """model_id -> feature columns; a model is 2-D if no centre of it has any weekday part."""
+    weekday = F.col("wx").isNotNull() | F.col("wy").isNotNull()
+    rows = models.groupBy("model_id").agg(F.max(weekday.cast("int")).alias("w4")).collect()
     return {r["model_id"]: (WEEKDAY if r["w4"] else SPATIAL) for r in rows}
 
 
@@ -93,7 +94,8 @@ def hotspot_cell_weekday(spark: SparkSession, tables_dir: str, model_id: int = 2
 def _model_stats(spark: SparkSession, tables_dir: str, *spaces: list[str]) -> tuple[dict, dict]:
     """One assignment pass per feature space over all given models of that space.
 
-    Returns ({model_id: PassStats}, {model_id: (cluster ids, centres)}).
+    Returns ({model_id: PassStats}, {model_id: (cluster ids, centres)}). A model without a
+    whole centre has the number of points as its only count and null as its squared error.
     """
     models = _models(spark, tables_dir)
     dims = _model_dims(models)
@@ -107,16 +109,25 @@ def _model_stats(spark: SparkSession, tables_dir: str, *spaces: list[str]) -> tu
             continue
         c = _all_centres(models, ids, space)
         cents.update(c)
-        with km.Lloyd(spark, pts.select(*space), space, keep=False) as engine:
-            st = engine.stats({(0, m): c[m][1] for m in ids})
-        stats.update({m: st[(0, m)] for m in ids})
+        bare = [m for m in ids if not len(c[m][1])]
+        if len(bare) < len(ids):
+            with km.Lloyd(spark, pts.select(*space), space, keep=False) as engine:
+                st = engine.stats({(0, m): c[m][1] for m in ids if m not in bare})
+            stats.update({m: s for (_, m), s in st.items()})
+        if bare:
+            alone = km.PassStats(np.array([pts.count()]), np.zeros((1, len(space))), np.array([np.nan]))
+            stats.update(dict.fromkeys(bare, alone))
     return stats, cents
 
 
 def clustering_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Within-cluster sum of squared errors of the accidents against every given model."""
+    """Within-cluster sum of squared errors of the accidents against every given model.
+
+    Centres without a whole position are left out; a model with none left has a null cost.
+    """
     stats, _ = _model_stats(spark, tables_dir, SPATIAL, WEEKDAY)
-    rows = [(int(m), int(s.counts.sum()), float(s.sse.sum())) for m, s in sorted(stats.items())]
+    rows = [(int(m), int(s.counts.sum()), None if np.isnan(s.sse).any() else float(s.sse.sum()))
+            for m, s in sorted(stats.items())]
     schema = "model_id int, points bigint, wssse double"
     return spark.createDataFrame(rows, schema)
 

@@ -18,6 +18,10 @@ from hotgrid.plans.accidents import mean_weekday
 from hotgrid.sources import tables as tb
 
 
+#: One more than the largest id, so that ids do not run into the times put before them as digits.
+ID_RANGE = "9223372036854775808"
+
+
 def _sheet_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tb.read_table(spark, tables_dir, "sheet_refs", "ref_id", "tile", "anchor")
 
@@ -37,12 +41,13 @@ def _tiled(spark: SparkSession, tables_dir: str, level: int, *keep: str) -> Data
 def tiles_covered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct level-9 sheets with accidents, the first report in each and the row count."""
     t = _tiled(spark, tables_dir, 9, "accident_id", "recorded_at")
-    # Counts and earliest times of all sheets (133,120 at most) aggregate without a sort; then one id is looked up.
-    times = t.groupBy("tile").agg(F.min("recorded_at").alias("recorded_at"), F.count(F.lit(1)).alias("rows"))
-    first = t.join(F.broadcast(times), ["tile", "recorded_at"]).groupBy("tile").agg(
-        F.min("recorded_at").alias("first_recorded_at"), F.min("accident_id").alias("first_accident_id"),
-        F.min("rows").alias("rows"))
-    return first
+    # Time and id as the digits of one number: a decimal aggregates by hashing, a struct would need a sort.
+    ids = F.lit(ID_RANGE).cast("decimal(20,0)")
+    first = F.unix_micros("recorded_at").cast("decimal(18,0)") * ids + F.col("accident_id").cast("decimal(19,0)")
+    g = t.groupBy("tile").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("rows"))
+    accident = F.pmod("first", ids)
+    return g.select("tile", F.timestamp_micros(((F.col("first") - accident) / ids).cast("long")).alias("first_recorded_at"),
+                    accident.cast("long").alias("first_accident_id"), "rows")
 
 
 def tiles_covered_at_level(spark: SparkSession, tables_dir: str, levels: tuple[int, ...] = tuple(range(10))) -> DataFrame:

@@ -28,9 +28,7 @@ from pyspark.sql.types import StructType
 
 from hotgrid.functions import tiles as tl
 from hotgrid.operators.nearest import collect_centres, nearest_centre
-from hotgrid.plans.files import ACCIDENT_COLUMNS, lonlat_rows, write_by_file
-from hotgrid.sources import accident_files as af
-from hotgrid.sources import point_files as pf
+from hotgrid.plans.files import ACCIDENT_COLUMNS, export_lonlat_lines, load_accident_lines
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -57,19 +55,14 @@ def accident_file_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     rejected lines to `out_dir/quarantine`, both partitioned by file_name."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = af.classify_lines(batch).persist()
-        try:
-            write_by_file(af.typed_rows(classified), f"{out_dir}/accidents")
-            write_by_file(af.rejected_lines(classified), f"{out_dir}/quarantine")
-        finally:
-            classified.unpersist()
+        load_accident_lines(batch, out_dir)
 
     lines = _lines_stream(spark, landing_dir, max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(load), trigger, checkpoint_dir)
 
 
 def read_loaded_accidents(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/accidents").select(*ACCIDENT_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/accidents").where("line_no IS NOT NULL").select(*ACCIDENT_COLUMNS)
 
 
 def point_file_export_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -83,25 +76,15 @@ def point_file_export_stream(spark: SparkSession, landing_dir: str, out_dir: str
     """
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        classified = pf.classify_lines(batch).persist()
-        try:
-            rows = lonlat_rows(pf.kept_points(classified))
-            write_by_file(rows, f"{out_dir}/rows")
-            csv = rows.select("file_name", "line_no", F.col("longitude").alias("LONGITUDE"),
-                              F.col("latitude").alias("LATITUDE"), F.col("label").alias("LABEL"))
-            (csv.sortWithinPartitions("file_name", "line_no").drop("line_no")
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .option("header", "true").partitionBy("file_name").csv(f"{out_dir}/lonlat"))
-            write_by_file(pf.rejects(batch, classified), f"{out_dir}/rejects")
-        finally:
-            classified.unpersist()
+        export_lonlat_lines(batch, out_dir)
 
     lines = _lines_stream(spark, landing_dir, max_files_per_trigger)
     return _start(lines.writeStream.foreachBatch(export), trigger, checkpoint_dir)
 
 
 def read_exported_points(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").select("file_name", "line_no", "longitude", "latitude", "label")
+    return spark.read.parquet(f"{out_dir}/rows").where("line_no IS NOT NULL").select(
+        "file_name", "line_no", "longitude", "latitude", "label")
 
 
 def hotspot_assignment_stream(spark: SparkSession, landing_dir: str, schema: StructType, models: DataFrame,

@@ -29,3 +29,20 @@ def test_numbers_in_one_file_and_text_in_another_become_text(spark, scratch):
             fh.write(body)
     df = read_delimited_files(spark, [os.path.join(scratch, f"{n}.csv") for n in "ab"])
     assert sorted((r.id, r.code, r.n) for r in df.collect()) == [(1, "007", 5.0), (2, "x7", 2.5)]
+
+
+def test_large_file_with_line_breaks_in_quotes_is_read_in_parts(spark, scratch):
+    # Made-up records whose quoted texts hold separators, doubled quotes and line breaks, also at part borders.
+    path = os.path.join(scratch, "large file.csv")
+    rows = [(i, "x" * (i % 7) + '"' * (i % 2) + "\n;" * (i % 5) + "z") for i in range(3000)]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("id;text\n" + "".join(f'{i};"{t.replace(chr(34), chr(34) * 2)}"\n' for i, t in rows))
+    settings = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        assert sorted((r.id, r.text) for r in read_delimited_files(spark, [path]).collect()) == rows
+    finally:
+        for k in settings:
+            spark.conf.unset(k)

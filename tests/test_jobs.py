@@ -264,3 +264,30 @@ def test_refitted_model_follows_plain_iterations(spark, odd):
     rows = models.hotspots_refit_from_model(spark, odd).orderBy("cluster").collect()
     assert np.allclose([(r.x, r.y) for r in rows], centres, rtol=1e-6)
     assert [r.points for r in rows] == np.bincount(label, minlength=len(centres)).tolist()
+
+
+def test_cost_of_models_without_whole_centres(spark, odd, scratch):
+    # Made-up models: one with part of the weekday only, one with a single whole 4-D centre, one 2-D.
+    rows = [(1, 0, 4e5, 7e6, None, 0.5), (2, 0, 4e5, 7e6, 0.1, 0.2), (2, 1, 5e5, 7e6, None, 0.2), (3, 0, 4e5, 7e6, None, None)]
+    spark.createDataFrame(rows, "model_id int, cluster int, x double, y double, wx double, wy double").write.parquet(
+        f"{scratch}/hotspot_models.parquet")
+    tb.accidents(spark, odd, "x", "y", "vkpv").write.parquet(f"{scratch}/accidents.parquet")
+    got = {r.model_id: r for r in models.clustering_cost(spark, scratch).collect()}
+    assert got[1].wssse is None and got[1].points == got[2].points < got[3].points
+    acc = tb.weekday_points(tb.accidents(spark, odd, "x", "y", "vkpv")).toPandas()
+    cost = ((acc.x - 4e5) ** 2 + (acc.y - 7e6) ** 2 + (acc.wx - 0.1) ** 2 + (acc.wy - 0.2) ** 2).sum()
+    assert np.isclose(got[2].wssse, cost)
+
+
+def test_corrected_delivery_without_points_leaves_no_old_lines(spark, scratch):
+    # Made-up point files; the second delivery of "a" has no readable point left.
+    def deliver(**texts):
+        lines = [(f, i + 1, t) for f, ts in texts.items() for i, t in enumerate(ts)]
+        return files.export_lonlat_lines(spark.createDataFrame(lines, "file_name string, line_no long, line string"), scratch)
+
+    deliver(a=["x,y,label", "385000,6672000,one"], b=["x,y", "385000,6672000"])
+    deliver(a=["x,y,label", "385000,?"])
+    csv = spark.read.option("header", True).csv(f"{scratch}/lonlat")
+    assert csv.columns == ["LONGITUDE", "LATITUDE", "LABEL", "file_name"]
+    assert [r.file_name for r in csv.collect()] == ["b"]
+    assert [r.file_name for r in spark.read.parquet(f"{scratch}/rows").where("line_no > 0").collect()] == ["b"]
