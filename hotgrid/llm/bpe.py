@@ -8,18 +8,21 @@ creates to the lists of their ranks, which always lie ahead.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from hotgrid.llm.segments import PairTable, SegmentHash, WordNumbers, gather_runs, text_blocks
+from hotgrid.llm.segments import PairTable, SegmentHash, WordNumbers, gather_runs, text_blocks, text_slices
 from hotgrid.session import ship_by_value
 from hotgrid.sources.tables import read_table
 
@@ -46,6 +49,8 @@ class ByteBpe:
         vocab = spec["model"]["vocab"]
         of_char = byte_characters()
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        # The longest special token counts where several begin.
+        self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         size = max([*vocab.values(), *self.special.values()]) + 1
         spelled = [b""] * size
         for token, i in vocab.items():
@@ -70,18 +75,13 @@ class ByteBpe:
 
     def pieces(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Texts cut around special tokens, and the row each part comes from."""
-        if not any(s in t for s in self.special for t in texts):
+        if not self.special or not any(s in t for s in self.special for t in texts):
             return texts, np.arange(len(texts))
         parts, rows = [], []
         for row, text in enumerate(texts):
-            while text:
-                hits = [(at, s) for s in self.special if (at := text.find(s)) >= 0]
-                at, special = min(hits, default=(len(text), ""))
-                for part in (text[:at], special):
-                    if part:
-                        parts.append(part)
-                        rows.append(row)
-                text = text[at + len(special):]
+            found = [part for part in self.at_special.split(text) if part]
+            parts += found
+            rows += [row] * len(found)
         return parts, np.array(rows, np.int64)
 
     def word_starts(self, joined: str, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -256,7 +256,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", out_col
     bpe = ByteBpe(tokenizer_file)
     rows, rest = _replaced(docs, text_col, out_col)
     schema = rows.select(*(F.col(f"`{c}`") for c in rest)).schema.add(out_col, ArrayType(IntegerType()))
-    return rows.mapInArrow(lambda it: encode_batches(it, bpe, text_col, out_col), schema)
+    return rows.mapInArrow(lambda it: encode_batches(text_slices(it, text_col), bpe, text_col, out_col), schema)
 
 
 def decode(coded: DataFrame, tokenizer_file: str, ids_col: str = "ids", out_col: str = "text") -> DataFrame:
@@ -271,11 +271,23 @@ def decode(coded: DataFrame, tokenizer_file: str, ids_col: str = "ids", out_col:
     return rows.mapInArrow(lambda it: decode_batches(it, bpe, ids_col, out_col), schema)
 
 
+def _digested(batches: Iterator[pa.RecordBatch], bpe: ByteBpe) -> Iterator[pa.RecordBatch]:
+    """Encode (doc_id, text), decode the ids, and give the number and digests of both."""
+    for coded in encode_batches(text_slices(batches, "text"), bpe, "text", "ids"):
+        ids = coded.column("ids")
+        spelled = pa.ListArray.from_arrays(ids.offsets, pc.cast(ids.values, pa.string()))
+        listed = pc.binary_join(spelled, ",").to_pylist()
+        texts = [t for part in decode_batches(iter([coded]), bpe, "ids", "text") for t in part.column("text").to_pylist()]
+        digests = [[hashlib.sha256(t.encode()).hexdigest() for t in column] for column in (listed, texts)]
+        yield pa.RecordBatch.from_arrays(
+            [coded.column("doc_id"), pc.cast(pc.list_value_length(ids), pa.int64()), *map(pa.array, digests)],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
 def document_token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both results tell whether two versions agree."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = encode(read_table(spark, tables_dir, "documents", "doc_id", "text"), tokenizer_file).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
-    return decode(coded, tokenizer_file).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    bpe = ByteBpe(tokenizer_file)
+    # One step for all: a second one would keep another Python process with its own copy of the texts in each task.
+    return read_table(spark, tables_dir, "documents", "doc_id", "text").mapInArrow(
+        lambda batches: _digested(batches, bpe), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.segments import SegmentHash, mixed, text_blocks, word_spans
+from hotgrid.llm.segments import SegmentHash, mixed, runs, text_blocks, word_spans
 from hotgrid.llm.stored import stored
 from hotgrid.session import ship_by_value
 from hotgrid.sources.tables import read_table
@@ -30,8 +30,12 @@ DEPTH = 5
 SHARD_BYTES = 24 << 20
 #: Bytes whose contexts are sorted at a time.
 SORT_BYTES = 4 << 20
+#: Keys whose counts are merged at a time.
+MERGED_KEYS = 2 << 20
 END = 0xFF
 WORDS, GRAMS = 0, 1
+#: Counts of words travel as doubles, which hold them exactly; code lengths as single floats.
+ANSWERS = {WORDS: np.float64, GRAMS: np.float32}
 _U = np.uint64
 
 
@@ -72,7 +76,7 @@ def counted(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndar
     both = np.sort(keys | training)
     key = both & ~_U(1)
     first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.zeros(0, np.int64)
-    return key[first], np.add.reduceat((both & _U(1)).astype(np.int64), first) if len(first) else first
+    return key[first], np.add.reduceat((both & _U(1)).astype(np.uint32), first) if len(first) else first.astype(np.uint32)
 
 
 def word_keys(texts: list[bytes], hashed: SegmentHash) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +98,20 @@ def unpacked_numbers(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
 
 
-def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the counts of several lists of distinct keys."""
-    if len(parts) == 1:
-        return parts[0]
-    keys, number = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(number, np.concatenate([c for _, c in parts]), len(keys)).astype(np.int64)
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Add up the counts of several sorted lists of distinct keys, one range of keys after the other."""
+    largest = max((keys for keys, _ in parts), key=len)
+    ranges = -(-sum(len(keys) for keys, _ in parts) // MERGED_KEYS)
+    bounds = largest[np.arange(1, ranges) * len(largest) // ranges] if ranges > 1 else largest[:0]
+    edges = [np.r_[0, np.searchsorted(keys, bounds), len(keys)] for keys, _ in parts]
+    for i in range(len(bounds) + 1):
+        both = [(keys[e[i]:e[i + 1]], counts[e[i]:e[i + 1]]) for (keys, counts), e in zip(parts, edges)]
+        keys = np.concatenate([k for k, _ in both])
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else order
+        if len(first):
+            yield keys[first], np.add.reduceat(np.concatenate([c for _, c in both])[order], first)
 
 
 def _requests(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -120,24 +132,16 @@ def _shard_requests(rows: pa.RecordBatch, shard: int, buckets: int) -> Iterator[
         found[WORDS].append(counted(word, learn[a:b][text]))
         gram, source = grams(texts[a:b])
         found[GRAMS].append(counted(gram << _U(1), learn[a:b][source]))
-    out = []
+    del texts
     for kind, parts in found.items():
-        key, count = merged(parts)
-        # All grams with the same two latest context bytes meet in one bucket.
-        near = key if kind == WORDS else key >> _U(1 + 8 * (DEPTH - 1))
-        bucket = (mixed(near) % _U(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        edge = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-        for b in range(buckets):
-            own = order[edge[b]:edge[b + 1]]
-            if len(own):
-                out.append((kind, b, shard, packed_numbers(key[own]),
-                            packed_numbers(count[own].astype(np.uint32))))
-    kind, bucket, number, keys, counts = zip(*out)
-    yield pa.RecordBatch.from_pydict({
-        "kind": pa.array(kind, pa.int32()), "bucket": pa.array(bucket, pa.int64()),
-        "shard": pa.array(number, pa.int64()), "keys": pa.array(keys, pa.binary()),
-        "counts": pa.array(counts, pa.binary())})
+        for key, count in merged(parts):
+            # All grams with the same two latest context bytes meet in one bucket.
+            near = key if kind == WORDS else key >> _U(1 + 8 * (DEPTH - 1))
+            out = [(kind, b, shard, packed_numbers(key[own]), packed_numbers(count[own].astype(np.uint32)))
+                   for b, own in runs((mixed(near) % _U(buckets)).astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                ["kind", "bucket", "shard", "keys", "counts"])
 
 
 def _joined(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
@@ -153,7 +157,7 @@ def _joined(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[
 def _count_words(bucket: pa.Table) -> pa.Table:
     """Answer each shard's words with their counts in all training texts; a first row has the bucket's totals."""
     distinct, count, number, edges = _joined(bucket)
-    answer = [count[number[a:b]].astype(np.float32).tobytes() for a, b in zip(edges, edges[1:])]
+    answer = [count[number[a:b]].astype(ANSWERS[WORDS]).tobytes() for a, b in zip(edges, edges[1:])]
     totals = np.array([count.sum(), (count > 0).sum()], np.float64).tobytes()
     return pa.table({"kind": pa.array([WORDS] * (1 + len(answer)), pa.int32()),
                      "shard": pa.array([-1, *bucket["shard"].to_pylist()], pa.int64()),
@@ -241,7 +245,7 @@ def _measure(bucket: pa.Table, top: dict[int, tuple[np.ndarray, ...]]) -> pa.Tab
     length = ContextTree(distinct >> _U(1), count).code_lengths(distinct >> _U(1), top)
     return pa.table({"kind": pa.array([GRAMS] * (len(edges) - 1), pa.int32()), "shard": bucket["shard"],
                      "keys": bucket["keys"],
-                     "answers": pa.array([length[number[a:b]].astype(np.float32).tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
+                     "answers": pa.array([length[number[a:b]].astype(ANSWERS[GRAMS]).tobytes() for a, b in zip(edges, edges[1:])], pa.binary())})
 
 
 def _score(docs: pa.Table, answers: pa.Table, totals: tuple[float, float]) -> pa.Table:
@@ -254,7 +258,7 @@ def _score(docs: pa.Table, answers: pa.Table, totals: tuple[float, float]) -> pa
         own = answers.filter(pa.array(kinds == kind))
         keys = np.concatenate([unpacked_numbers(x, _U) for x in own["keys"].to_pylist()])
         order = np.argsort(keys)
-        table[kind] = keys[order], np.frombuffer(b"".join(own["answers"].to_pylist()), np.float32)[order]
+        table[kind] = keys[order], np.frombuffer(b"".join(own["answers"].to_pylist()), ANSWERS[kind])[order]
     n = len(texts)
     base, score, n_tokens, n_known = np.zeros(n), np.zeros(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
     hashed = SegmentHash()

@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm.segments import SegmentHash, gather_runs, mixed, text_blocks
-from hotgrid.llm.stored import stored
+from hotgrid.llm.segments import SegmentHash, gather_runs, mixed, runs, text_blocks, text_slices
+from hotgrid.llm.stored import discard, stored
 from hotgrid.session import ship_by_value
 from hotgrid.sources.tables import read_table
 
@@ -33,7 +33,9 @@ ship_by_value(__name__)
 LENGTH, ANCHOR = 50, 20
 SPAN = LENGTH - ANCHOR + 1
 #: Bytes of documents per shard of anchors, and bytes of snippets in one suffix array.
-SHARD_BYTES, BLOCK_BYTES = 32 << 20, 16 << 20
+SHARD_BYTES, BLOCK_BYTES = 12 << 20, 8 << 20
+#: Bytes of text whose snippets are found at a time, and distinct snippets that a task remembers to have sent.
+SNIPPED, REMEMBERED = 1 << 20, 2_000_000
 #: Bits of the filter that spares documents without shared anchors a shuffle.
 FILTER_BITS = 1 << 23
 _U = np.uint64
@@ -83,22 +85,16 @@ def _encoded(column: pa.Array) -> list[bytes]:
 
 def _anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """For each shard the anchors of a block of documents: ids, number of anchors each, 32 bits of every hash."""
-    for batch in batches:
+    for batch in text_slices(batches, "text"):
         ids, texts = batch.column(0).to_numpy(), _encoded(batch.column(1))
         out = []
         blocks = [(a, b, *snippets(texts[a:b])[1::3]) for a, b in
-                  text_blocks(np.fromiter(map(len, texts), np.int64, len(texts)))]
+                  text_blocks(np.fromiter(map(len, texts), np.int64, len(texts)), SNIPPED)]
         text = np.concatenate([a + t for a, _, t, _ in blocks])
         code = np.concatenate([h for *_, h in blocks])
-        shard = (code & _U(0xFFFFFFFF)) % _U(shards)
-        order = np.argsort(shard, kind="stable")
-        edge = np.searchsorted(shard[order], np.arange(shards + 1))
-        for s in range(shards):
-            own = order[edge[s]:edge[s + 1]]
-            if len(own):
-                docs, count = np.unique(text[own], return_counts=True)
-                out.append((s, ids[docs].tobytes(), count.astype(np.int32).tobytes(),
-                            (code[own] >> _U(32)).astype(np.uint32).tobytes()))
+        for s, own in runs(((code & _U(0xFFFFFFFF)) % _U(shards)).astype(np.int64)):
+            docs, count = np.unique(text[own], return_counts=True)
+            out.append((s, ids[docs].tobytes(), count.astype(np.int32).tobytes(), (code[own] >> _U(32)).astype(np.uint32).tobytes()))
         columns = zip(*out) if out else [[]] * 4
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
             pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["shard", "docs", "counts", "codes"])
@@ -129,11 +125,13 @@ _CUT = ("doc_id long, keys array<long>, places array<int>, passages array<int>,
 def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Snippets around shared anchors: a row per document that lists them, and per shard their distinct contents."""
     hashed = SegmentHash()
-    for batch in batches:
+    sent, sent_first = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in text_slices(batches, "text"):
         ids, texts = batch.column(0).to_numpy(), _encoded(batch.column(1))
         shared = batch.column(2).to_pylist()
-        sent, sent_first = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for a, b in text_blocks(np.fromiter(map(len, texts), np.int64, len(texts))):
+        if len(sent) > REMEMBERED:
+            sent, sent_first = sent[:0], sent_first[:0]
+        for a, b in text_blocks(np.fromiter(map(len, texts), np.int64, len(texts)), SNIPPED):
             data, text, start, count, code = snippets(texts[a:b])
             code = ((code >> _U(32) << _U(32)) | ((code & _U(0xFFFFFFFF)) % _U(shards))).view(np.int64)
             edge = np.searchsorted(text, np.arange(b - a + 1)).tolist()
@@ -152,23 +150,24 @@ def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
             none = [pa.nulls(len(docs), t) for t in (pa.int64(), pa.binary(), pa.binary(), pa.binary())]
             names = [x.split()[0] for x in _CUT.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][docs]), *lists, *none], names)
-            # Copies within the batch collapse to one content with the first document that has it.
+            # Copies within the task collapse to one content with the first document that has it.
             order = np.lexsort((ids[a:b][text], key))
             order = order[np.r_[True, key[order][1:] != key[order][:-1]]]
-            at = np.searchsorted(sent, key[order])
-            known = at < len(sent)
-            known[known] = (sent[at[known]] == key[order][known]) & (sent_first[at[known]] <= ids[a:b][text[order]][known])
+            found, first = key[order], ids[a:b][text[order]]
+            at = np.searchsorted(sent, found)
+            met = np.append(sent, 0)[at] == found
+            met[at == len(sent)] = False
+            known = met.copy()
+            known[met] = sent_first[at[met]] <= first[met]
+            sent_first[at[met]] = np.minimum(sent_first[at[met]], first[met])
+            sent, sent_first = np.insert(sent, at[~met], found[~met]), np.insert(sent_first, at[~met], first[~met])
             order = order[~known]
-            sent, sent_first = np.r_[sent, key[order]], np.r_[sent_first, ids[a:b][text[order]]]
-            again = np.lexsort((sent_first, sent))
-            again = again[np.r_[True, sent[again][1:] != sent[again][:-1]]]
-            sent, sent_first = sent[again], sent_first[again]
             if not len(order):
                 continue
             shard = code[order] & 0xFFFFFFFF
             rows = []
-            for s in np.unique(shard).tolist():
-                own = order[shard == s]
+            for s, own in runs(shard):
+                own = order[own]
                 content = data[gather_runs(start[own], size[own])].tobytes()
                 rows.append((key[own].tolist(), s, ids[a:b][text[own]].tobytes(), size[own].tobytes(),
                              zlib.compress(content, 1)))
@@ -297,7 +296,7 @@ def _sort_shard(rows: pa.Table) -> pa.Table:
 
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the listed passages (place, number, bits) out of each text, or all of a copy."""
-    for batch in batches:
+    for batch in text_slices(batches, "text"):
         ids, texts = batch.column(0), _encoded(batch.column(1))
         out = []
         for text, copy, found in zip(texts, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
@@ -355,9 +354,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = cut.where("doc_id is not null").select(
         "doc_id", F.explode(F.arrays_zip("keys", "places", "passages")).alias("s")).select(
         "doc_id", F.col("s.keys").alias("key"), F.col("s.places").alias("place"), F.col("s.passages").alias("passages"))
-    found = (places.join(sorted_, "key").withColumn(
+    found = stored(places.join(sorted_, "key").withColumn(
         "bits", F.when(F.col("first") < F.col("doc_id"), F.lit(-1).cast("long")).otherwise(F.col("earlier")))
-        .where("bits <> 0").groupBy("doc_id").agg(F.collect_list(F.struct("place", "passages", "bits")).alias("found")))
+                   .where("bits <> 0").groupBy("doc_id").agg(F.collect_list(F.struct("place", "passages", "bits")).alias("found")), "found")
+    for done in (digests, shared, cut):
+        discard(done)
     changed = (some.join(copies.withColumn("copy", F.lit(True)), "doc_id", "left").join(found, "doc_id", "left")
                .select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "found"))
     whole = split.where(~F.col("touched")).select(

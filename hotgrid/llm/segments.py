@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from hotgrid.session import ship_by_value
 
@@ -33,6 +35,21 @@ def text_blocks(lengths: np.ndarray, block: int = BLOCK) -> Iterator[tuple[int,
         yield first, len(lengths)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 2 * BLOCK) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in slices of about `size` bytes of text, so that memory does not follow the batch."""
+    for batch in batches:
+        length = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        for a, b in text_blocks(length, size):
+            yield batch.slice(a, b - a)
+
+
+def runs(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value that occurs, in ascending order, and where."""
+    order = np.argsort(values, kind="stable")
+    first = np.flatnonzero(np.r_[True, np.diff(values[order]) != 0]) if len(order) else order
+    yield from zip(values[order[first]].tolist(), np.split(order, first[1:]))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble uint64 values so that all bits depend on all bits (a one-to-one function)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(_MIX[0])

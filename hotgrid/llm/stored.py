@@ -15,4 +15,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    back.stored_path = path
+    return back
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that `stored` returned; nothing may read it afterwards."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(table.stored_path)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
