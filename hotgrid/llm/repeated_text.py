@@ -320,6 +320,19 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
+def _marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """`rows` with a column `marked`, true for all doc_ids in `ids` and for few others.
+
+    It is looked up in a bit array of fixed size, so the texts of all other rows need no shuffle.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = stored(ids.select(F.floor(slot / 64).alias("word"), (slot % 64).cast("int").alias("bit"))
+                   .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")), "filter")
+    bit = F.expr(f"shiftrightunsigned(bits, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int)) & 1")
+    return rows.withColumn("word", F.floor(slot / 64)).join(F.broadcast(words), "word", "left").withColumn(
+        "marked", F.coalesce(bit, F.lit(0)) == 1).drop("word", "bits")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut out of every row of `docs` (doc_id, text) each passage that also starts in a smaller doc_id.
 
@@ -338,17 +351,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shards = max(8, -(-volume // SHARD_BYTES))
     anchors = rows.mapInArrow(lambda it: _anchors(it, shards), "shard long, docs binary, counts binary, codes binary")
     shared = stored(anchors.groupBy("shard").applyInArrow(_shared_anchors, "doc_id long, codes binary")
-                    .join(copies, "doc_id", "left_anti"), "shared")
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    touched = shared.select("doc_id").union(copies).select(
-        F.floor(slot / 64).alias("word"), (slot % 64).cast("int").alias("bit"))
-    words = stored(touched.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")), "filter")
-    split = rows.withColumn("word", F.floor(slot / 64)).join(F.broadcast(words), "word", "left").withColumn(
-        "touched", F.coalesce(F.expr(f"shiftrightunsigned(bits, cast(pmod(xxhash64(doc_id), {FILTER_BITS}) % 64 as int)) & 1"),
-                              F.lit(0)) == 1).drop("word", "bits")
-    some = split.where("touched").select("doc_id", "text")
-    listed = shared.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
-    cut = stored(some.join(listed, "doc_id").mapInArrow(lambda it: _cut(it, shards), _CUT), "snippets")
+                    .groupBy("doc_id").agg(F.collect_list("codes").alias("codes")).join(copies, "doc_id", "left_anti"), "shared")
+    some = _marked(rows, shared).where("marked").select("doc_id", "text")
+    cut = stored(some.join(shared, "doc_id").mapInArrow(lambda it: _cut(it, shards), _CUT), "snippets")
     sorted_ = cut.where("shard is not null").groupBy("shard").applyInArrow(
         _sort_shard, "key long, first long, earlier long")
     places = cut.where("doc_id is not null").select(
@@ -359,9 +364,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                    .where("bits <> 0").groupBy("doc_id").agg(F.collect_list(F.struct("place", "passages", "bits")).alias("found")), "found")
     for done in (digests, shared, cut):
         discard(done)
-    changed = (some.join(copies.withColumn("copy", F.lit(True)), "doc_id", "left").join(found, "doc_id", "left")
+    split = _marked(rows, found.select("doc_id").union(copies))
+    changed = (split.where("marked").join(copies.withColumn("copy", F.lit(True)), "doc_id", "left").join(found, "doc_id", "left")
                .select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "found"))
-    whole = split.where(~F.col("touched")).select(
+    whole = split.where("NOT marked").select(
         "doc_id", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"),
         F.sha2("text", 256), "text")
     return changed.mapInArrow(_without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, "
