@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm import language_id, near_duplicates, packing, repeated_text
-from hotgrid.llm.stored import stored
+from hotgrid.sources.stored import stored
 from hotgrid.sources.tables import read_table
 
 
@@ -19,11 +19,16 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Label every document with the language that its text is identified as.
 
     Documents whose language cannot be told, those without text or without a letter, are dropped.
+    Where no document has a language to learn from, the others stay as they are.
     """
     network = language_id.train(docs)
-    known = language_id.identify(docs, network, keep_text=True).where(
-        F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    if not network.labels:
+        return docs.where(language_id.has_letter("text"))
+    # Numbered names keep the identified language apart from any column of the documents.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
+    known = language_id.identify(numbered, network, text_col=f"c{docs.columns.index('text')}", keep_text=True)
+    return known.where(F.col("lang_pred") != language_id.UNDETERMINED).select(
+        *(F.col("lang_pred" if name == "lang" else f"c{i}").alias(name) for i, name in enumerate(docs.columns)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
