@@ -1,7 +1,7 @@
 """Language identification with a small convolutional network over bytes.
 
 Windows of a fixed number of bytes cover each whole text. Filters of several
-widths slide over the embedded bytes, each keeps its strongest response, and a
+widths are applied at every fourth of the embedded bytes, each keeps its strongest response, and a
 softmax turns these into language probabilities, which are averaged over the
 windows. The network is trained with NumPy on a bounded sample of labelled rows.
 """
@@ -132,20 +132,20 @@ def _sample_windows(batches: Iterator[pa.RecordBatch], per_text: int) -> Iterato
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 500,
           per_text: int = 2) -> ByteNetwork:
-    """Fit the network on about `per_language` rows of each language, drawn by a hash of the text.
+    """Fit the network on about `per_language` different texts of each language, drawn by their hashes.
 
-    Rows without label or letter are left out. Raises ValueError if none is left.
+    Rows without label or letter are left out. If none is left, the network knows no language and finds none.
     """
     rows = labelled.select(F.col(f"`{label_col}`").alias("label"), F.col(f"`{text_col}`").alias("text")).where(
         F.col("label").isNotNull() & has_letter("text"))
-    share = rows.groupBy("label").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     key = F.xxhash64("text")
+    share = rows.groupBy("label").agg((F.lit(float(per_language)) / F.approx_count_distinct(key)).alias("share"))
     drawn = (rows.join(F.broadcast(share), "label")
              .where(F.pmod(key, F.lit(1_000_003)) < F.col("share") * 1_000_003)
-             .select(key.alias("key"), "label", "text"))
+             .select(key.alias("key"), "label", "text").dropDuplicates(["key", "label"]))
     got = drawn.mapInArrow(lambda it: _sample_windows(it, per_text), "label string, window binary").toPandas()
     if got.empty:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork([])
     got = got.sort_values(["label", "window"])
     labels = sorted(got["label"].unique())
     windows = np.frombuffer(b"".join(got["window"]), np.uint8).reshape(-1, WINDOW)
@@ -158,7 +158,7 @@ def predict_batches(batches: Iterator[pa.RecordBatch], network: ByteNetwork) ->
     labels = [*network.labels, UNDETERMINED]
     for batch in batches:
         texts = batch.column(batch.num_columns - 2).cast(pa.binary())
-        known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)
+        known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False) & bool(network.labels)
         best, score = np.full(len(texts), len(labels) - 1), np.zeros(len(texts))
         rows, windows, size = [], [], 0
 

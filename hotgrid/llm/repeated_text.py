@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm.segments import SegmentHash, gather_runs, mixed, runs, text_blocks, text_slices
-from hotgrid.llm.stored import discard, stored
+from hotgrid.sources.stored import discard, stored
 from hotgrid.session import ship_by_value
 from hotgrid.sources.tables import read_table
 
