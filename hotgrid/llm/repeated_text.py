@@ -351,9 +351,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     shards = max(8, -(-volume // SHARD_BYTES))
     anchors = rows.mapInArrow(lambda it: _anchors(it, shards), "shard long, docs binary, counts binary, codes binary")
     shared = stored(anchors.groupBy("shard").applyInArrow(_shared_anchors, "doc_id long, codes binary")
-                    .groupBy("doc_id").agg(F.collect_list("codes").alias("codes")).join(copies, "doc_id", "left_anti"), "shared")
-    some = _marked(rows, shared).where("marked").select("doc_id", "text")
-    cut = stored(some.join(shared, "doc_id").mapInArrow(lambda it: _cut(it, shards), _CUT), "snippets")
+                    .groupBy("doc_id").agg(F.collect_list("codes").alias("codes")), "shared")
+    # Left out only now: Spark would move this join below the grouping, where a document has a row for every shard.
+    listed = shared.join(copies, "doc_id", "left_anti")
+    some = _marked(rows, listed).where("marked").select("doc_id", "text")
+    cut = stored(some.join(listed, "doc_id").mapInArrow(lambda it: _cut(it, shards), _CUT), "snippets")
     sorted_ = cut.where("shard is not null").groupBy("shard").applyInArrow(
         _sort_shard, "key long, first long, earlier long")
     places = cut.where("doc_id is not null").select(
