@@ -21,14 +21,19 @@ processing-time interval such as "1 minute".
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hotgrid.functions import tiles as tl
+from hotgrid.operators.follow import Centres, follow_days
 from hotgrid.operators.nearest import collect_centres, nearest_centre
 from hotgrid.plans.files import ACCIDENT_COLUMNS, export_lonlat_lines, load_accident_lines
+from hotgrid.plans.history import utc_date
+from hotgrid.sources.stored import discard, stored
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -141,3 +146,66 @@ def read_tile_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     u = spark.read.parquet(out_dir)
     latest = F.max_by(F.col("accidents"), F.col("batch_id"))
     return u.groupBy("tile", "day").agg(latest.cast("long").alias("accidents"))
+
+
+_CENTRES_SCHEMA = ("cluster int, day int, x double, y double, weight double, points long, "
+                   "total_x double, total_y double, joined long")
+
+
+def _write_centres(spark: SparkSession, now: Centres, out_dir: str, batch_id: int, mode: str) -> None:
+    day = pd.array([now.day] * len(now.cluster), "Int32")
+    rows = pd.DataFrame({"cluster": now.cluster, "day": day, "x": now.place[:, 0], "y": now.place[:, 1], "weight": now.weight,
+                         "points": now.points, "total_x": now.total[:, 0], "total_y": now.total[:, 1], "joined": now.joined})
+    spark.createDataFrame(rows, _CENTRES_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{out_dir}/batch_id={batch_id}")
+
+
+def _read_centres(spark: SparkSession, out_dir: str, before: int | None = None) -> Centres:
+    """The centres as the last batch, or the last one before batch `before`, left them."""
+    kept = spark.read.schema(_CENTRES_SCHEMA + ", batch_id long").parquet(out_dir)
+    if before is not None:
+        kept = kept.where(F.col("batch_id") < before)
+    last = kept.agg(F.max("batch_id")).first()[0]
+    rows = kept.where(F.col("batch_id") == last).orderBy("cluster").toPandas()
+    day = None if rows["day"].isna().all() else int(rows["day"].iloc[0])
+    return Centres(rows["cluster"].to_numpy(np.int64), rows[["x", "y"]].to_numpy(float), rows["weight"].to_numpy(float), day,
+                   rows[["total_x", "total_y"]].to_numpy(float), rows["joined"].to_numpy(np.int64), rows["points"].to_numpy(np.int64))
+
+
+def hotspots_follow_stream(spark: SparkSession, landing_dir: str, schema: StructType, models: DataFrame, model_id: int,
+                           out_dir: str, checkpoint_dir: str, half_life: float = 365.0,
+                           trigger: str = "available_now", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Let a 2-D model's centres follow the accidents day by day as they are recorded, forgetting old ones.
+
+    A report's weight halves in `half_life` days. Reports are expected in order of recorded_at; where
+    micro-batches begin and end makes no difference, even within a day. Each micro-batch starts from the
+    centres that the one before it wrote to `out_dir`, so a batch that is run again counts once.
+    ``read_following_hotspots`` gives the centres after the last day.
+    """
+    _write_centres(spark, Centres.start(*collect_centres(models, model_id, ["x", "y"])), out_dir, -1, "ignore")
+    r = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    x, y = (F.when(tl.in_grid("x", "y"), F.col(c)).alias(c) for c in ("x", "y"))
+    rows = r.parquet(landing_dir).select(utc_date("recorded_at").alias("date"), x, y)
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        places = stored(batch.groupBy(F.unix_date("date").alias("day"), "x", "y").agg(F.count(F.lit(1)).alias("n")), "days")
+        first, last = places.agg(F.min("day"), F.max("day")).first()
+        now = _read_centres(batch.sparkSession, out_dir, batch_id)
+        if last is not None:
+            now = follow_days(places, now, first, last, _kept_a_day(half_life))
+        _write_centres(batch.sparkSession, now, out_dir, batch_id, "overwrite")
+        discard(places)
+
+    return _start(rows.writeStream.foreachBatch(follow), trigger, checkpoint_dir)
+
+
+def _kept_a_day(half_life: float) -> float:
+    return 2.0 ** (-1.0 / half_life)
+
+
+def read_following_hotspots(spark: SparkSession, out_dir: str, half_life: float = 365.0) -> DataFrame:
+    """Centres, weights and numbers of points that ever joined, as if the last day recorded were over."""
+    now = _read_centres(spark, out_dir).after(_kept_a_day(half_life))
+    rows = pd.DataFrame({"cluster": now.cluster, "x": now.place[:, 0], "y": now.place[:, 1], "weight": now.weight, "points": now.points})
+    return spark.createDataFrame(rows, "cluster int, x double, y double, weight double, points long")
