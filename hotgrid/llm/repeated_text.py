@@ -33,7 +33,7 @@ ship_by_value(__name__)
 LENGTH, ANCHOR = 50, 20
 SPAN = LENGTH - ANCHOR + 1
 #: Bytes of documents per shard of anchors, and bytes of snippets in one suffix array.
-SHARD_BYTES, BLOCK_BYTES = 12 << 20, 8 << 20
+SHARD_BYTES, BLOCK_BYTES = 12 << 20, 4 << 20
 #: Bytes of text whose snippets are found at a time, and distinct snippets that a task remembers to have sent.
 SNIPPED, REMEMBERED = 1 << 20, 2_000_000
 #: Bits of the filter that spares documents without shared anchors a shuffle.
@@ -179,29 +179,39 @@ def _cut(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
 
 
 def suffix_order(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Order of the suffixes at `starts` by their first `length` bytes.
+    """Order of the suffixes at `starts` by their first `length` bytes, which must lie within `data`.
 
-    All suffixes are sorted by eight bytes, then only groups that are still equal
-    by the next eight, and so on; sorted groups are left alone.
+    All places are ranked by eight bytes. Places that are still equal are then ranked by
+    the known rank of the place that many bytes further on, which doubles the bytes
+    compared each time (Larsson and Sadakane); places that stand alone are left as they are.
     """
     key = eight_bytes(data)
-    order = np.argsort(key[starts], kind="stable")
-    group = np.cumsum(np.r_[0, np.diff(key[starts[order]]) != 0])
-    depth = 8
-    while depth < length and len(order):
-        size = np.bincount(group)
-        open_ = np.flatnonzero(size[group] > 1)
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    head = np.maximum.accumulate(np.where(np.r_[True, key[1:] != key[:-1]][:len(key)], np.arange(len(key)), 0))
+    rank = np.full(len(data) + 1, -1, np.int32)
+    rank[order] = head
+    open_, depth = np.arange(len(order)), 8
+    while depth < length:
+        # A place is equal to others if the one before or after it in order has its rank.
+        same = np.r_[False, head[1:] == head[:-1], False][:len(head) + 1]
+        equal = same[:-1] | same[1:]
+        open_, head = open_[equal], head[equal]
         if not len(open_):
             break
-        at = np.minimum(starts[order[open_]] + depth, len(data) - 1)
-        next_ = key[at] >> _U(8 * max(0, depth + 8 - length))
-        again = np.lexsort((next_, group[open_]))
-        order[open_], next_ = order[open_][again], next_[again]
-        value = np.zeros(len(order), _U)
-        value[open_] = next_
-        group = np.cumsum(np.r_[0, (np.diff(group) != 0) | (value[1:] != value[:-1])])
-        depth += 8
-    return order
+        step = min(depth, length - depth)
+        at = order[open_]
+        further = rank[np.minimum(at + step, len(data))]
+        again = np.argsort(head.astype(np.int64) << 32 | (further + 1), kind="stable")
+        at, further = at[again], further[again]
+        new = np.r_[True, (head[1:] != head[:-1]) | (further[1:] != further[:-1])]
+        head = open_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        order[open_], rank[at] = at, head
+        depth += step
+    number = np.full(len(data), -1, np.int32)
+    number[starts] = np.arange(len(starts))
+    number = number[order]
+    return number[number >= 0].astype(np.int64)
 
 
 def common_prefixes(data: np.ndarray, starts: np.ndarray, order: np.ndarray, length: int = LENGTH) -> np.ndarray:
