@@ -153,9 +153,9 @@ _CENTRES_SCHEMA = ("cluster int, day int, x double, y double, weight double, poi
 
 
 def _write_centres(spark: SparkSession, now: Centres, out_dir: str, batch_id: int, mode: str) -> None:
-    day = pd.array([now.day] * len(now.cluster), "Int32")
-    rows = pd.DataFrame({"cluster": now.cluster, "day": day, "x": now.place[:, 0], "y": now.place[:, 1], "weight": now.weight,
-                         "points": now.points, "total_x": now.total[:, 0], "total_y": now.total[:, 1], "joined": now.joined})
+    # Plain rows, since without Arrow a missing day in a pandas column does not pass as an integer.
+    rows = [(int(c), now.day, *place, float(w), int(p), *total, int(n)) for c, place, w, p, total, n in zip(
+        now.cluster, now.place.tolist(), now.weight, now.points, now.total.tolist(), now.joined)]
     spark.createDataFrame(rows, _CENTRES_SCHEMA).coalesce(1).write.mode(mode).parquet(f"{out_dir}/batch_id={batch_id}")
 
 

@@ -70,3 +70,18 @@ def test_stream_stopped_within_a_day(spark, odd, scratch):
                           2 ** (-1 / 365))
     got = {r.cluster: tuple(r)[1:] for r in jobs.read_following_hotspots(spark, out).collect()}
     assert_same_centres(got, expected)
+
+
+def test_stream_without_arrow(spark, odd, scratch):
+    acc = tb.accidents(spark, odd).where("recorded_at < '2015-05-01'")
+    acc.write.parquet(f"{scratch}/landing")
+    models = tb.hotspot_models(spark, odd)
+    arrow = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(arrow)
+    spark.conf.set(arrow, "false")
+    try:
+        jobs.hotspots_follow_stream(spark, f"{scratch}/landing", acc.schema, models, 3, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+        got = jobs.read_following_hotspots(spark, f"{scratch}/out").collect()
+    finally:
+        spark.conf.set(arrow, before)
+    assert sum(r.points for r in got) == acc.where(tl.in_grid("x", "y")).count()
