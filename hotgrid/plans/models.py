@@ -158,22 +158,9 @@ def hotspots_refit_from_model(spark: SparkSession, tables_dir: str, model_id: in
     models = _models(spark, tables_dir)
     ids, cen = collect_centres(models, model_id, SPATIAL)
     pts = tb.spatial_points(tb.accidents(spark, tables_dir, "x", "y"))
-    key = (0, 0)
     with km.Lloyd(spark, pts, SPATIAL) as engine:
-        prev = None
-        cur = cen
-        for _ in range(max_iter):
-            st = engine.stats({key: cur}, None if prev is None else {key: prev})[key]
-            nonempty = st.counts > 0
-            moved = np.zeros_like(cur)
-            moved[nonempty] = st.offsets[nonempty] / st.counts[nonempty, None]
-            if prev is not None and int(st.changed.sum()) == 0:
-                final, counts = cur + moved, st.counts
-                break
-            prev, cur = cur, cur + moved
-        else:
-            raise RuntimeError(f"points still changed their centre after {max_iter} passes")
-    rows = [(int(c), float(p[0]), float(p[1]), int(n)) for c, p, n in zip(ids, final, counts)]
+        fit = engine.fit({(0, 0): cen}, max_iter=max_iter, tol=0.0, reseed=False)[(0, 0)]
+    rows = [(int(c), *p, int(n)) for c, p, n in zip(ids, fit.centres.tolist(), fit.counts)]
     return spark.createDataFrame(rows, "cluster int, x double, y double, points bigint")
 
 

@@ -126,3 +126,19 @@ def test_models_beyond_the_broadcast_bound_take_more_passes(spark, monkeypatch):
 def test_unfinished_model_is_an_error(spark):
     with km.Lloyd(spark, frame(spark, planted()), ["x", "y"]) as engine, pytest.raises(RuntimeError):
         engine.fit({(0, 0): planted()[:5]}, max_iter=1)
+
+
+def test_many_iterations_take_few_passes(spark, monkeypatch):
+    # Made-up points in which plain iterations need far more steps than passes are allowed; few may be loose at a time.
+    monkeypatch.setattr(km, "LOOSE_POINTS", 2000)
+    pts = np.random.default_rng(4).normal(size=(20000, 2)).round(3) * 1e5
+    now, label, steps = pts[:12].copy(), None, 0
+    while label is None or (label != before).any():
+        before, label = label, km.nearest(pts, now)[0]
+        now = np.array([pts[label == c].mean(0) for c in range(len(now))])
+        before, steps = np.full(len(pts), -1) if before is None else before, steps + 1
+    with km.Lloyd(spark, frame(spark, pts), ["x", "y"]) as engine:
+        fit = engine.fit({(0, 0): pts[:12]}, tol=0.0, reseed=False)[(0, 0)]
+    np.testing.assert_allclose(fit.centres, now, rtol=1e-9, atol=1e-4)
+    assert fit.counts.tolist() == np.bincount(label).tolist()
+    assert fit.iterations < steps / 3
