@@ -291,3 +291,10 @@ def test_corrected_delivery_without_points_leaves_no_old_lines(spark, scratch):
     assert csv.columns == ["LONGITUDE", "LATITUDE", "LABEL", "file_name"]
     assert [r.file_name for r in csv.collect()] == ["b"]
     assert [r.file_name for r in spark.read.parquet(f"{scratch}/rows").where("line_no > 0").collect()] == ["b"]
+
+
+def test_accidents_near_places_gathers_no_table_for_broadcast(spark, small):
+    from hotgrid.plans import geo
+
+    plan = geo.accidents_near_places(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
