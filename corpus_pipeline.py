@@ -21,7 +21,7 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Documents whose language cannot be told, those without text or without a letter, are dropped.
     Where no document has a language to learn from, the others stay as they are.
     """
-    network = language_id.train(docs)
+    network = language_id.learn(docs)
     if not network.labels:
         return docs.where(language_id.has_letter("text"))
     # Numbered names keep the identified language apart from any column of the documents.

@@ -132,6 +132,15 @@ def _sample_windows(batches: Iterator[pa.RecordBatch], per_text: int) -> Iterato
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 500,
           per_text: int = 2) -> ByteNetwork:
+    """As `learn`, but raises ValueError if there is no labelled text to learn from."""
+    network = learn(labelled, text_col, label_col, per_language, per_text)
+    if not network.labels:
+        raise ValueError("no labelled text to learn languages from")
+    return network
+
+
+def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", per_language: int = 500,
+          per_text: int = 2) -> ByteNetwork:
     """Fit the network on about `per_language` different texts of each language, drawn by their hashes.
 
     Rows without label or letter are left out. If none is left, the network knows no language and finds none.
@@ -200,5 +209,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language after learning from two thirds of the labelled ones."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text", "lang").withColumn(
         "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
-    network = train(docs.where(~F.col("held_out")))
+    network = learn(docs.where(~F.col("held_out")))
     return identify(docs.select("doc_id", "held_out", "text"), network)
