@@ -62,6 +62,8 @@ BLOCK_CELLS = 1 << 18
 RANKED_PARTS = 64
 # Neighbouring rows that are assigned together where possible, rows that a task handles at a time and in all.
 BLOCK_ROWS, CHUNK_ROWS, TASK_ROWS = 64, 1 << 17, 500_000
+# Leading bits of a point's place on the curve that name the area in which it is stored.
+AREA_BITS = 14
 # Points near borders that leave a pass one by one: for one model, and for all models of a pass.
 LOOSE_POINTS, ALL_LOOSE_POINTS = 200_000, 2_000_000
 # How far centres may move between passes as a share of the distance to the next centre: on average, and a single one.
@@ -387,9 +389,13 @@ def _steps_fn(d: int, bc, reseed: bool):
 
 # --------------------------------------------------------------------------- order in space
 
+def _curve_bits(dim: int) -> int:
+    return min(20, 62 // dim)
+
+
 def _curve(low: list[float], width: float, features: list[str]) -> Column:
     """Place of a point on a curve through space that keeps neighbours together (Z-order)."""
-    bits = min(20, 62 // len(features))
+    bits = _curve_bits(len(features))
 
     @F.pandas_udf("long")
     def place(*columns: pd.Series) -> pd.Series:
@@ -561,7 +567,9 @@ class Lloyd:
         keys = ["_gid"] if self.grouped else []
         parts = max(min(self.spark.sparkContext.defaultParallelism, rows // 5000), rows // TASK_ROWS, 1)
         different = df.groupBy(*keys, *self.features).agg(F.count(F.lit(1)).alias("_n")).withColumn("_place", code)
-        return different.repartitionByRange(parts, *keys, "_place").sortWithinPartitions(*keys, "_place").drop(
+        # Whole areas are dealt by hash: unlike sampled ranges, this gives equal seeds and so equal results each time.
+        area = F.shiftright("_place", max(0, _curve_bits(self.dim) * self.dim - AREA_BITS))
+        return different.repartition(parts, *keys, area).sortWithinPartitions(*keys, "_place", *self.features).drop(
             "_place").persist(StorageLevel.MEMORY_AND_DISK)
 
     def close(self) -> None:
