@@ -142,3 +142,14 @@ def test_many_iterations_take_few_passes(spark, monkeypatch):
     np.testing.assert_allclose(fit.centres, now, rtol=1e-9, atol=1e-4)
     assert fit.counts.tolist() == np.bincount(label).tolist()
     assert fit.iterations < steps / 3
+
+
+def test_few_passes_where_most_points_are_loose(spark, monkeypatch):
+    # Made-up points, of which only one in a hundred may leave a pass one by one.
+    monkeypatch.setattr(km, "LOOSE_POINTS", 200)
+    pts = np.random.default_rng(4).normal(size=(20000, 2)).round(3) * 1e5
+    with km.Lloyd(spark, frame(spark, pts), ["x", "y"]) as engine:
+        fit = engine.fit({(0, 0): pts[:12]})[(0, 0)]
+    assert_local_optimum(pts, fit.centres, 12)
+    assert fit.cost == pytest.approx(km.nearest(pts, fit.centres)[1].sum(), rel=1e-9)
+    assert fit.iterations <= 40
