@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ DEPTH = 5
 #: Bytes of text that are scored together in one task, on average.
 SHARD_BYTES = 24 << 20
 #: Bytes whose contexts are sorted at a time.
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 19
 #: Keys whose counts are merged at a time.
-MERGED_KEYS = 2 << 20
+MERGED_KEYS = 1 << 19
 END = 0xFF
 WORDS, GRAMS = 0, 1
 #: Counts of words travel as doubles, which hold them exactly; code lengths as single floats.
@@ -114,6 +115,13 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndar
             yield keys[first], np.add.reduceat(np.concatenate([c for _, c in both])[order], first)
 
 
+def _blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, list[bytes]]]:
+    """First row, end and texts of blocks of about SORT_BYTES, so that only one block is held besides the column."""
+    length = np.asarray(pc.fill_null(pc.binary_length(column), 0))
+    for a, b in text_blocks(length, SORT_BYTES):
+        yield a, b, [t.encode() if t else b"" for t in column.slice(a, b - a).to_pylist()]
+
+
 def _requests(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct words and grams of each shard's documents with their training counts, dealt to buckets."""
     for batch in batches:
@@ -123,16 +131,18 @@ def _requests(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
 
 
 def _shard_requests(rows: pa.RecordBatch, shard: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    texts = [t.encode() if t else b"" for t in rows.column("text").to_pylist()]
     learn = (~rows.column("held_out").to_numpy(zero_copy_only=False)).astype(_U)
     found: dict[int, list] = {WORDS: [], GRAMS: []}
     hashed = SegmentHash()
-    for a, b in text_blocks(np.fromiter(map(len, texts), np.int64, len(texts)), SORT_BYTES):
-        word, text = word_keys(texts[a:b], hashed)
+    for a, b, texts in _blocks(rows.column("text")):
+        word, text = word_keys(texts, hashed)
         found[WORDS].append(counted(word, learn[a:b][text]))
-        gram, source = grams(texts[a:b])
+        gram, source = grams(texts)
         found[GRAMS].append(counted(gram << _U(1), learn[a:b][source]))
-    del texts
+        for parts in found.values():
+            # Blocks share most keys, so that lists added up in time stay short.
+            if sum(len(keys) for keys, _ in parts[1:]) > len(parts[0][0]) + MERGED_KEYS:
+                parts[:] = [tuple(map(np.concatenate, zip(*merged(parts))))]
     for kind, parts in found.items():
         for key, count in merged(parts):
             # All grams with the same two latest context bytes meet in one bucket.
@@ -250,7 +260,6 @@ def _measure(bucket: pa.Table, top: dict[int, tuple[np.ndarray, ...]]) -> pa.Tab
 
 def _score(docs: pa.Table, answers: pa.Table, totals: tuple[float, float]) -> pa.Table:
     """Sum up what the answers say about the words and grams of each document of a shard."""
-    texts = [t.encode() if t else b"" for t in docs["text"].to_pylist()]
     tokens, distinct = totals
     kinds = answers["kind"].to_numpy()
     table = {}
@@ -259,18 +268,20 @@ def _score(docs: pa.Table, answers: pa.Table, totals: tuple[float, float]) -> pa
         keys = np.concatenate([unpacked_numbers(x, _U) for x in own["keys"].to_pylist()])
         order = np.argsort(keys)
         table[kind] = keys[order], np.frombuffer(b"".join(own["answers"].to_pylist()), ANSWERS[kind])[order]
-    n = len(texts)
-    base, score, n_tokens, n_known = np.zeros(n), np.zeros(n), np.zeros(n, np.int64), np.zeros(n, np.int64)
+    n = docs.num_rows
+    base, score = np.zeros(n), np.zeros(n)
+    n_tokens, n_known, n_bytes = (np.zeros(n, np.int64) for _ in range(3))
     hashed = SegmentHash()
-    for a, b in text_blocks(np.fromiter(map(len, texts), np.int64, n)):
-        word, text = word_keys(texts[a:b], hashed)
+    for a, b, texts in _blocks(docs["text"]):
+        n_bytes[a:b] = [len(t) for t in texts]
+        word, text = word_keys(texts, hashed)
         keys, count = table[WORDS]
         count = count[np.searchsorted(keys, word)].astype(np.float64)
         base[a:b] = np.bincount(text, np.log10((count + 1) / (tokens + distinct + 1)), b - a)
         n_tokens[a:b] = np.bincount(text, minlength=b - a)
         n_known[a:b] = np.bincount(text, count > 0, b - a)
         keys, length = table[GRAMS]
-        code, source = grams(texts[a:b])
+        code, source = grams(texts)
         order = np.argsort(code)
         code = code[order]
         first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
@@ -279,7 +290,7 @@ def _score(docs: pa.Table, answers: pa.Table, totals: tuple[float, float]) -> pa
     return pa.table({
         "doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": n_tokens, "n_known": n_known,
         "train_tokens": np.full(n, int(tokens)),
-        "base_score": base, "score": score, "n_bytes": np.array([len(t) for t in texts], np.int64)})
+        "base_score": base, "score": score, "n_bytes": n_bytes})
 
 
 def score_texts(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:

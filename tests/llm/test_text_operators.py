@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyspark
 import pytest
 from pyspark.sql import functions as F
@@ -149,6 +152,19 @@ def test_languages_of_held_out_texts(spark, docs):
         language_id.train(table.where("false"))
 
 
+def test_memory_for_scores_stays_near_the_text():
+    # Made-up text of random letters.
+    letters = np.random.default_rng(1).integers(97, 105, (100, 80_000), np.uint8)
+    rows = pa.RecordBatch.from_pydict({"text": [x.tobytes().decode() for x in letters], "held_out": [False] * 100, "shard": [0] * 100})
+    tracemalloc.start()
+    try:
+        asked = sum(r.num_rows for r in language_model._requests(iter([rows]), 4))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert asked and peak < 25 * letters.size
+
+
 def test_scores_are_probabilities_and_favour_known_text(docs, texts, empty):
     held = docs.withColumn("held_out", F.col("doc_id") % 5 == 0)
     got = {r["doc_id"]: r for r in language_model.score_texts(held, shard_bytes=20_000).collect()}
@@ -162,7 +178,6 @@ def test_scores_are_probabilities_and_favour_known_text(docs, texts, empty):
 
 
 def test_byte_chances_add_up_to_one():
-    import numpy as np
 
     codes, _ = language_model.grams([invented(3, 500).encode()])
     key, count = np.unique(codes, return_counts=True)
@@ -218,7 +233,6 @@ def test_packing_keeps_every_token(spark):
 
 
 def test_suffix_arrays_of_several_blocks_agree():
-    import numpy as np
 
     rng = np.random.default_rng(4)
     parts = [rng.integers(0, 2, int(rng.integers(50, 80))).astype(np.uint8) * 255 for _ in range(60)]
