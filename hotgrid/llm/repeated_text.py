@@ -94,28 +94,51 @@ def _anchors(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Reco
         code = np.concatenate([h for *_, h in blocks])
         for s, own in runs(((code & _U(0xFFFFFFFF)) % _U(shards)).astype(np.int64)):
             docs, count = np.unique(text[own], return_counts=True)
-            out.append((s, ids[docs].tobytes(), count.astype(np.int32).tobytes(), (code[own] >> _U(32)).astype(np.uint32).tobytes()))
-        columns = zip(*out) if out else [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (
-            pa.int64(), pa.binary(), pa.binary(), pa.binary()))], ["shard", "docs", "counts", "codes"])
+            # A block goes by its first document.
+            out.append((s, int(ids[0]), ids[docs].tobytes(), count.astype(np.int32).tobytes(),
+                        (code[own] >> _U(32)).astype(np.uint32).tobytes()))
+        yield from _packed(out).to_batches()
+
+
+_SHARED = "shard long, block long, docs binary, counts binary, codes binary"
 
 
 def _shared_anchors(rows: pa.Table) -> pa.Table:
-    """The anchors of a shard that occur in several documents, for each of these documents."""
+    """The anchors of a shard that occur in several documents, for each block of documents that has some."""
     docs, counts, codes = (b"".join(rows[c].to_pylist()) for c in ("docs", "counts", "codes"))
     doc = np.repeat(np.frombuffer(docs, np.int64), np.frombuffer(counts, np.int32))
     code = np.frombuffer(codes, np.uint32)
     order = np.argsort(code, kind="stable")
-    code, doc = code[order], doc[order]
-    first = np.flatnonzero(np.r_[True, code[1:] != code[:-1]])
-    several = np.minimum.reduceat(doc, first) < np.maximum.reduceat(doc, first)
-    keep = np.repeat(several, np.diff(np.r_[first, len(code)]))
-    code, doc = code[keep], doc[keep]
+    first = np.flatnonzero(np.r_[True, np.diff(code[order]) != 0])
+    several = np.minimum.reduceat(doc[order], first) < np.maximum.reduceat(doc[order], first)
+    keep = np.empty(len(code), bool)
+    keep[order] = np.repeat(several, np.diff(np.r_[first, len(code)]))
+    out, end = [], 0
+    for block, own in zip(rows["block"].to_pylist(), rows["codes"].to_pylist()):
+        start, end = end, end + len(own) // code.itemsize
+        if (kept := keep[start:end]).any():
+            ids, count = np.unique(doc[start:end][kept], return_counts=True)
+            by_doc = np.argsort(doc[start:end][kept], kind="stable")
+            out.append((rows["shard"][0].as_py(), block, ids.tobytes(), count.astype(np.int32).tobytes(),
+                        code[start:end][kept][by_doc].tobytes()))
+    return _packed(out)
+
+
+def _packed(rows: list[tuple]) -> pa.Table:
+    types = (pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
+                    [x.split()[0] for x in _SHARED.split(", ")])
+
+
+def _by_document(rows: pa.Table) -> pa.Table:
+    """What all shards say about a block of documents, as one row for each document."""
+    docs, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("docs", np.int64), ("counts", np.int32)))
+    codes = [np.frombuffer(c, np.uint32).astype(np.int64) << 32 | s for c, s in zip(rows["codes"].to_pylist(), rows["shard"].to_pylist())]
+    doc = np.repeat(docs, counts)
     order = np.argsort(doc, kind="stable")
-    code, doc = code[order].astype(np.int64) << 32 | rows["shard"][0].as_py(), doc[order]
-    ids, first = np.unique(doc, return_index=True)
+    ids, first = np.unique(doc[order], return_index=True)
     return pa.table({"doc_id": pa.array(ids, pa.int64()), "codes": pa.array(
-        [c.tobytes() for c in np.split(code, first[1:])] if len(ids) else [], pa.binary())})
+        [c.tobytes() for c in np.split(np.concatenate(codes)[order], first[1:])], pa.binary())})
 
 
 _CUT = ("doc_id long, keys array<long>, places array<int>, passages array<int>, "
@@ -359,8 +382,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = stored(digests.join(copied, "digest").where("doc_id > first").select("doc_id"), "copies")
     volume = digests.agg(F.sum("size")).first()[0] or 0
     shards = max(8, -(-volume // SHARD_BYTES))
-    anchors = rows.mapInArrow(lambda it: _anchors(it, shards), "shard long, docs binary, counts binary, codes binary")
-    shared = stored(anchors.groupBy("shard").applyInArrow(_shared_anchors, "doc_id long, codes binary")
+    anchors = rows.mapInArrow(lambda it: _anchors(it, shards), _SHARED)
+    # Shards answer whole blocks: a row for every document from every shard would be far more than the documents.
+    shared = stored(anchors.groupBy("shard").applyInArrow(_shared_anchors, _SHARED)
+                    .groupBy("block").applyInArrow(_by_document, "doc_id long, codes binary")
                     .groupBy("doc_id").agg(F.collect_list("codes").alias("codes")), "shared")
     # Left out only now: Spark would move this join below the grouping, where a document has a row for every shard.
     listed = shared.join(copies, "doc_id", "left_anti")

@@ -136,6 +136,17 @@ def test_repeated_passages_match_brute_force(docs, texts, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_shared_anchors_leave_a_shard_by_block():
+    # Made-up documents that all share a passage.
+    passage = invented(1, 100)
+    ids, texts = list(range(300)), [invented(i, 40) + passage for i in range(300)]
+    blocks = [pa.RecordBatch.from_pydict({"doc_id": ids[i:i + 100], "text": texts[i:i + 100]}) for i in (0, 100, 200)]
+    asked = pa.Table.from_batches(repeated_text._anchors(iter(blocks), 1))
+    answered = repeated_text._shared_anchors(asked)
+    assert answered.num_rows == asked.num_rows == 3
+    assert repeated_text._by_document(answered)["doc_id"].to_pylist() == ids
+
+
 def test_languages_of_held_out_texts(spark, docs):
     # Two made-up languages of different syllables.
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "er"]}
