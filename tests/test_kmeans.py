@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from hotgrid.operators import kmeans as km
@@ -153,3 +156,25 @@ def test_few_passes_where_most_points_are_loose(spark, monkeypatch):
     assert_local_optimum(pts, fit.centres, 12)
     assert fit.cost == pytest.approx(km.nearest(pts, fit.centres)[1].sum(), rel=1e-9)
     assert fit.iterations <= 40
+
+
+def stored_blocks(pts: np.ndarray) -> pd.DataFrame:
+    rows = pd.DataFrame({"x": pts[:, 0], "y": pts[:, 1], "_n": 1})
+    return pd.concat(km._pack_fn(["x", "y"], False)(iter([rows])))
+
+
+def test_a_task_sends_one_row_for_each_model():
+    pts = planted()
+    start = [(k, pts[:k], km._spacing(pts[:k]), 0.2, 1000, 0.0) for k in (3, 5)]
+    sent = pd.concat(km._loose_fn(2, SimpleNamespace(value={0: start}))(iter([stored_blocks(pts)])))
+    assert sent["mid"].tolist() == [3, 5]
+
+
+def test_farthest_points_are_found_without_measuring_all(monkeypatch):
+    # Made-up points, neighbours next to each other: squares of 8 x 8.
+    pts = np.array(sorted(([x, y] for x in range(96) for y in range(96)), key=lambda p: (p[0] // 8, p[1] // 8)), float)
+    centres, measured, nearest = pts[[0, 5000]], [], km.nearest
+    monkeypatch.setattr(km, "nearest", lambda p, c: measured.append(len(p)) or nearest(p, c))
+    found = pd.concat(km._far_fn(2, SimpleNamespace(value={0: [(0, centres, 3)]}))(iter([stored_blocks(pts)])))
+    want = np.sort(nearest(pts, centres)[1])[::-1][:3]
+    assert found["d2"].tolist() == want.tolist() and sum(measured) < len(pts) / 5
